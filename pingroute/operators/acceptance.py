@@ -84,7 +84,8 @@ def judge(state: DeviceState | None, ts, lat, lon, either: bool):
     return MOVED, None
 
 
-def judge_rows(devices, seqs, lat_bits, lon_bits, tss, start, state, cur_dev, last_seq, either):
+def judge_rows(devices, seqs, lat_bits, lon_bits, tss, start, state, cur_dev, last_seq, either,
+               merge_copies=True):
     """Fold a run of rows sorted by (device, seq).
 
     ``start(i)`` gives the state a device starts from when row ``i`` is its
@@ -101,7 +102,7 @@ def judge_rows(devices, seqs, lat_bits, lon_bits, tss, start, state, cur_dev, la
             cur_dev = dev
             state = start(i)
             last_seq = None
-        if last_seq is not None and seq == last_seq:
+        if merge_copies and last_seq is not None and seq == last_seq:
             continue
         last_seq = seq
         keep.append(i)
@@ -124,7 +125,7 @@ def judge_rows(devices, seqs, lat_bits, lon_bits, tss, start, state, cur_dev, la
 START_COLUMNS = ["start_latitude", "start_longitude", "start_ts_ms", "start_seq"]
 
 
-def _fold_batches(either: bool):
+def _fold_batches(either: bool, merge_copies: bool = True):
     """mapInArrow body: judge partitions sorted by (device_id, seq)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +149,7 @@ def _fold_batches(either: bool):
                 return DeviceState(s_seq[i], s_lat[i], s_lon[i], s_ts[i])
 
             keep, verdicts, details, ref_seq, ref_ts, state, cur_dev, last_seq = judge_rows(
-                devices, seqs, lat_bits, lon_bits, tss, start, state, cur_dev, last_seq, either)
+                devices, seqs, lat_bits, lon_bits, tss, start, state, cur_dev, last_seq, either, merge_copies)
             idx = pa.array(keep, type=pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("seq").take(idx), batch.column("device_id").take(idx),
@@ -167,7 +168,8 @@ VERDICT_ARROW = pa.schema([
 ])
 
 
-def classify_pings(pings: DataFrame, moved: str = "both", start: DataFrame | None = None) -> DataFrame:
+def classify_pings(pings: DataFrame, moved: str = "both", start: DataFrame | None = None,
+                   order: list[str] | None = None) -> DataFrame:
     """Give every arrival its verdict under the acceptance rule.
 
     ``pings`` needs ``seq, device_id, latitude, longitude, ts_ms``. ``start``
@@ -177,10 +179,15 @@ def classify_pings(pings: DataFrame, moved: str = "both", start: DataFrame | Non
     one row per distinct ``(device_id, seq)`` with ``verdict``, ``detail`` (the
     null field for invalid pings, the repeated axis for unmoved ones) and the
     ``accepted_seq`` / ``accepted_ts_ms`` the ping was compared with.
+
+    ``order`` names other columns that give the arrival order (for example
+    broker time, partition and offset of raw messages); ``seq`` then only
+    identifies rows, and rows are not merged on equal ``seq``.
     """
     if moved not in ("both", "either"):
         raise ValueError("moved must be 'both' or 'either'")
-    rows = pings.select(*schemas.PING_COLUMNS)
+    order_cols = list(order) if order else ["seq"]
+    rows = pings.select(*schemas.PING_COLUMNS, *[c for c in order_cols if c not in schemas.PING_COLUMNS])
     if start is None:
         rows = rows.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
                                   zip(START_COLUMNS, ["double", "double", "bigint", "bigint"])])
@@ -193,8 +200,8 @@ def classify_pings(pings: DataFrame, moved: str = "both", start: DataFrame | Non
         rows = (rows.join(saved, "device_id", "left")
                 .where(F.col("_skip_to").isNull() | (F.col("seq") > F.col("_skip_to")))
                 .drop("_skip_to"))
-    ordered = rows.repartition("device_id").sortWithinPartitions("device_id", "seq")
-    return ordered.mapInArrow(_fold_batches(moved == "either"), schemas.VERDICT)
+    ordered = rows.repartition("device_id").sortWithinPartitions("device_id", *order_cols)
+    return ordered.mapInArrow(_fold_batches(moved == "either", merge_copies=not order), schemas.VERDICT)
 
 
 def accepted(verdicts: DataFrame) -> DataFrame:

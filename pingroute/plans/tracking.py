@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingroute.operators import acceptance
+from pingroute.operators import acceptance, tracks
 from pingroute.sources import read_table
 
 # Verdict of every distinct arrival, walked per device in seq order by a recursive CTE.
@@ -149,3 +149,41 @@ def last_positions(spark: SparkSession, base_dir: str) -> DataFrame:
 def verdict_summary_per_device(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per device, arrivals and how many were accepted, stale, unmoved or invalid."""
     return acceptance.verdict_counts(verdicts(spark, base_dir))
+
+
+TRACK_DISTANCE_PER_DEVICE_SQL = VERDICTS_SQL_CTE + """, u AS (
+  SELECT * FROM verdicts WHERE verdict IN ('first', 'moved')
+), g AS (
+  SELECT *, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon FROM u
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+    AND abs(latitude) <= 90 AND abs(longitude) <= 180
+  WINDOW w AS (PARTITION BY device_id ORDER BY seq)
+), k AS (
+  SELECT device_id, sum(2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(latitude - plat) / 2), 2)
+        + cos(radians(plat)) * cos(radians(latitude)) * pow(sin(radians(longitude - plon) / 2), 2))))) AS km
+  FROM g WHERE plat IS NOT NULL GROUP BY device_id
+)
+SELECT device_id, count(*) AS updates, coalesce(max(k.km), 0.0) AS km
+FROM u LEFT JOIN k USING (device_id) GROUP BY device_id"""
+
+DEVICE_BOUNDING_BOXES_SQL = VERDICTS_SQL_CTE + """
+SELECT device_id, count(*) AS updates, min(latitude) AS min_lat, max(latitude) AS max_lat,
+       min(longitude) AS min_lon, max(longitude) AS max_lon
+FROM verdicts WHERE verdict IN ('first', 'moved') AND latitude IS NOT NULL AND longitude IS NOT NULL
+  AND NOT isnan(latitude) AND NOT isnan(longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180
+GROUP BY device_id"""
+
+
+def track_distance_per_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance each device travelled along its published positions."""
+    return tracks.distance_per_device(live_updates(spark, base_dir))
+
+
+def speed_jumps(spark: SparkSession, base_dir: str, max_kmh: float = 250.0) -> DataFrame:
+    """Implausibly fast legs between consecutive published positions."""
+    return tracks.speed_jumps(live_updates(spark, base_dir), max_kmh)
+
+
+def device_bounding_boxes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extent of each device's published positions with a usable fix."""
+    return tracks.bounding_boxes(live_updates(spark, base_dir))

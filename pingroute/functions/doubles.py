@@ -42,3 +42,15 @@ def exact_key(col: Column) -> Column:
 def same_double(a: Column, b: Column) -> Column:
     """Null-safe exact equality: NaN equals NaN, 0.0 differs from -0.0, null equals only null."""
     return a.eqNullSafe(b) & negative_zero(a).eqNullSafe(negative_zero(b))
+
+
+def text_double_bits(texts: list) -> list:
+    """Bit patterns of doubles given as exact text (Spark's cast to string), None for None."""
+    values = np.array([0.0 if t is None else float(t) for t in texts], dtype=np.float64)
+    bits = values.view(np.int64).copy()
+    bits[np.isnan(values)] = CANONICAL_NAN_BITS
+    out = bits.tolist()
+    for i, t in enumerate(texts):
+        if t is None:
+            out[i] = None
+    return out

@@ -200,7 +200,10 @@ def classify_pings(pings: DataFrame, moved: str = "both", start: DataFrame | Non
         rows = (rows.join(saved, "device_id", "left")
                 .where(F.col("_skip_to").isNull() | (F.col("seq") > F.col("_skip_to")))
                 .drop("_skip_to"))
-    ordered = rows.repartition("device_id").sortWithinPartitions("device_id", *order_cols)
+    # An explicit partition count keeps AQE from folding a small input into a
+    # single Python task; on a cluster it is the configured shuffle width.
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartition(width, "device_id").sortWithinPartitions("device_id", *order_cols)
     return ordered.mapInArrow(_fold_batches(moved == "either", merge_copies=not order), schemas.VERDICT)
 
 

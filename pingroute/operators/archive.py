@@ -118,10 +118,12 @@ def sessions(pings: DataFrame, gap_minutes: int = 30, rows_per_block: int = orde
     """Per device, runs of arrivals whose ingest times are at most ``gap_minutes`` apart."""
     rows = arrivals(pings.select("seq", "device_id", "received_at"))
     order = ["received_at", "seq"]
-    rows = ordered.previous_within(rows, ["device_id"], order, ["received_at"], "prev_", rows_per_block)
+    busy = ordered.busy_keys(rows, ["device_id"], order, rows_per_block)
+    rows = ordered.previous_within(rows, ["device_id"], order, ["received_at"], "prev_", rows_per_block, busy)
     gap = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("prev_received_at"))
     starts = F.when(~F.col("prev_exists") | (gap > F.lit(gap_minutes * 60_000_000)), 1).otherwise(0)
-    rows = ordered.prefix_within(rows, ["device_id"], order, starts, "session_no", "sum", True, rows_per_block)
+    rows = ordered.prefix_within(rows, ["device_id"], order, starts, "session_no", "sum", True, rows_per_block,
+                                 busy)
     return rows.groupBy("device_id", "session_no").agg(
         F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"),
         F.count(F.lit(1)).alias("pings")).drop("session_no")
@@ -138,12 +140,14 @@ def dwell_periods(pings: DataFrame, min_ms: int = 300_000, min_pings: int = 3,
     lat, lon = F.col("latitude"), F.col("longitude")
     valid = F.col("ts_ms").isNotNull() & lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
     rows = rows.withColumn("_valid", valid)
+    busy = ordered.busy_keys(rows, ["device_id"], ["seq"], rows_per_block)
     rows = ordered.previous_within(rows, ["device_id"], ["seq"], ["latitude", "longitude", "_valid"], "prev_",
-                                   rows_per_block)
+                                   rows_per_block, busy)
     same = (F.col("_valid") & F.coalesce(F.col("prev__valid"), F.lit(False))
             & same_double(lat, F.col("prev_latitude")) & same_double(lon, F.col("prev_longitude")))
     rows = rows.withColumn("_start", F.when(F.col("_valid") & ~same, 1).otherwise(0))
-    rows = ordered.prefix_within(rows, ["device_id"], ["seq"], F.col("_start"), "_run", "sum", True, rows_per_block)
+    rows = ordered.prefix_within(rows, ["device_id"], ["seq"], F.col("_start"), "_run", "sum", True, rows_per_block,
+                                 busy)
     runs = rows.where(F.col("_valid")).groupBy("device_id", "_run").agg(
         F.min("seq").alias("start_seq"), F.max("seq").alias("end_seq"), F.count(F.lit(1)).alias("pings"),
         F.min("ts_ms").alias("start_ts_ms"), F.max("ts_ms").alias("end_ts_ms"))

@@ -36,11 +36,12 @@ def channel_intervals(subscriptions: DataFrame, rows_per_block: int = ordered.DE
     events = (distinct_events(subscriptions)
               .where(F.col("action").isin(OPEN, CLOSE))
               .select("device_id", "seq", "sub_event_id", "action"))
-    events = ordered.previous_within(events, ["device_id"], EVENT_ORDER, ["action"], "prev_", rows_per_block)
+    busy = ordered.busy_keys(events, ["device_id"], EVENT_ORDER, rows_per_block)
+    events = ordered.previous_within(events, ["device_id"], EVENT_ORDER, ["action"], "prev_", rows_per_block, busy)
     changes = (events.where(F.col("action") != F.coalesce(F.col("prev_action"), F.lit(CLOSE)))
                .select("device_id", "seq", "sub_event_id", "action"))
     changes = ordered.previous_within(changes, ["device_id"], EVENT_ORDER, ["seq", "sub_event_id"],
-                                      "from_", rows_per_block)
+                                      "from_", rows_per_block, busy)
     opens = changes.where(F.col("action") == OPEN).select(
         "device_id", F.col("seq").alias("open_seq"), F.col("sub_event_id").alias("open_event"))
     closes = changes.where(F.col("action") == CLOSE).select(

@@ -1,13 +1,13 @@
 """Ordered computations within a key (rank, previous row, running sums and maxima).
 
 A plain ``Window.partitionBy(key)`` sends all rows of a key to one task, so one
-busy device (or one topic) would serialise the whole job. These helpers split
-every key with more than ``rows_per_block`` rows into blocks, contiguous ranges
-of its first ordering column; the key's row count and range come from one
-partially aggregated pass. Windows then run per (key, block), and the few rows
-that need the previous block (its last row, its running total) read it from a
-per-block summary that is tiny next to the data and joined back. Keys under the
-threshold form a single block and take the plain path.
+busy device (or one topic) would serialise the whole job. These helpers first
+find the busy keys, those with more than ``rows_per_block`` rows, in one
+partially aggregated pass. If there are none, every key fits one task and a
+plain window is used. Otherwise busy keys are split into blocks, contiguous
+ranges of their first ordering column; windows run per (key, block), and the
+few rows that need the previous block (its last row, its running total) read
+it from a per-block summary that is tiny next to the data and joined back.
 
 The order columns must order the rows of a key without ties.
 """
@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
 
+# Marker for "find the busy keys of this input" (the default of every helper).
+CHECK = "check"
+
 BLOCK = "_blk"
 BUSY = "_busy"
 
@@ -33,20 +36,30 @@ def _order_value(df: DataFrame, name: str) -> Column:
     return F.col(name)
 
 
-def with_blocks(df: DataFrame, keys: list[str], order: list[str],
-                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Add ``_blk`` and ``_busy``: busy keys are split evenly over their first order column.
+def busy_keys(df: DataFrame, keys: list[str], order: list[str],
+              rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame | None:
+    """Keys with more than ``rows_per_block`` rows, with their block count and range; None if there are none.
 
-    Only busy keys reach the stats table, at most ``rows / rows_per_block`` of
-    them, so Spark broadcasts it when small and falls back to a skew-aware
-    shuffle join otherwise. Ordinary keys get block 0.
+    The check is one partially aggregated pass and a tiny action. When no key
+    is busy, every key fits one task and the helpers use plain windows.
     """
     value = _order_value(df, order[0])
     stats = (df.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_cnt"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
              .where(F.col("_cnt") > F.lit(rows_per_block))
              .select(*keys, F.ceil(F.col("_cnt") / F.lit(rows_per_block)).alias("_nblk"), "_lo", "_hi"))
-    joined = df.join(stats, keys, "left")
+    return None if stats.isEmpty() else stats
+
+
+def with_blocks(df: DataFrame, keys: list[str], order: list[str], busy: DataFrame) -> DataFrame:
+    """Add ``_blk`` and ``_busy``: busy keys are split evenly over their first order column.
+
+    ``busy`` (from :func:`busy_keys`) holds at most ``rows / rows_per_block``
+    keys, so Spark broadcasts it when small and otherwise falls back to a
+    skew-aware shuffle join. Ordinary keys get block 0.
+    """
+    value = _order_value(df, order[0])
+    joined = df.join(busy, keys, "left")
     width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / F.col("_nblk")
     block = F.least(F.floor((value - F.col("_lo")).cast("double") / width), F.col("_nblk") - 1)
     return (joined.withColumn(BLOCK, F.coalesce(block, F.lit(0)).cast("long"))
@@ -59,21 +72,29 @@ def _in_block(keys, order) -> Window:
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[str], name: str,
-                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, busy=CHECK) -> DataFrame:
     """Add ``name``: the 1-based position of each row among its key's rows in ``order``."""
-    return prefix_within(df, keys, order, F.lit(1).cast("long"), name, "sum", True, rows_per_block)
+    return prefix_within(df, keys, order, F.lit(1).cast("long"), name, "sum", True, rows_per_block, busy)
 
 
 def prefix_within(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str,
                   how: str = "sum", inclusive: bool = True,
-                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, busy=CHECK) -> DataFrame:
     """Add ``name``: running ``sum`` or ``max`` of ``value`` over the key's rows in ``order``.
 
     ``inclusive=False`` aggregates only strictly earlier rows (null for the first).
+    ``busy`` may pass on the result of :func:`busy_keys` for a superset of
+    ``df`` so that chained helpers check once.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
-    b = with_blocks(df, keys, order, rows_per_block).withColumn("_val", value)
-    frame = _in_block(keys, order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    end = 0 if inclusive else -1
+    if isinstance(busy, str):
+        busy = busy_keys(df, keys, order, rows_per_block)
+    if busy is None:
+        frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        return df.withColumn(name, agg(value).over(frame))
+    b = with_blocks(df, keys, order, busy).withColumn("_val", value)
+    frame = _in_block(keys, order).rowsBetween(Window.unboundedPreceding, end)
     b = b.withColumn("_local", agg("_val").over(frame))
     totals = b.where(F.col(BUSY)).groupBy(*keys, BLOCK).agg(agg("_val").alias("_tot"))
     earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -89,12 +110,21 @@ def prefix_within(df: DataFrame, keys: list[str], order: list[str], value: Colum
 
 
 def previous_within(df: DataFrame, keys: list[str], order: list[str], cols: list[str], prefix: str = "prev_",
-                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, busy=CHECK) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the value on the key's previous row in ``order``.
 
-    Also adds ``prefix + "exists"``, false on the key's first row.
+    Also adds ``prefix + "exists"``, false on the key's first row. ``busy`` is
+    as in :func:`prefix_within`.
     """
-    b = with_blocks(df, keys, order, rows_per_block)
+    if isinstance(busy, str):
+        busy = busy_keys(df, keys, order, rows_per_block)
+    if busy is None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        out = df.withColumn(prefix + "exists", F.row_number().over(w) > 1)
+        for c in cols:
+            out = out.withColumn(prefix + c, F.lag(c).over(w))
+        return out
+    b = with_blocks(df, keys, order, busy)
     w = _in_block(keys, order)
     b = b.withColumn("_first", F.row_number().over(w) == 1)
     for c in cols:

@@ -33,5 +33,8 @@ def test_blocked_windows_equal_plain_windows(spark, keyed, rows_per_block):
 
 
 def test_busy_keys_are_split(spark, keyed):
-    blocks = ordered.with_blocks(keyed, ["k"], ["o"], 100).where(F.col("k") == "hot")
+    busy = ordered.busy_keys(keyed, ["k"], ["o"], 100)
+    assert [r.k for r in busy.collect()] == ["hot"]
+    assert ordered.busy_keys(keyed, ["k"], ["o"], 10_000) is None
+    blocks = ordered.with_blocks(keyed, ["k"], ["o"], busy).where(F.col("k") == "hot")
     assert blocks.select("_blk").distinct().count() >= 5

@@ -32,14 +32,20 @@ The streaming plan shares :func:`judge_rows` (see ``pingroute.streaming``).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pingroute import schemas
 from pingroute.functions.doubles import arrow_double_bits
+from pingroute.operators import ordered
+from pingroute.operators.ordered import BLOCK, BUSY
+from pingroute.session import work_dir
 
 FIRST, MOVED, STALE, UNMOVED, INVALID = "first", "moved", "stale", "unmoved", "invalid"
 ACCEPTED = (FIRST, MOVED)
@@ -125,8 +131,12 @@ def judge_rows(devices, seqs, lat_bits, lon_bits, tss, start, state, cur_dev, la
 START_COLUMNS = ["start_latitude", "start_longitude", "start_ts_ms", "start_seq"]
 
 
-def _fold_batches(either: bool, merge_copies: bool = True):
-    """mapInArrow body: judge partitions sorted by (device_id, seq)."""
+def _fold_batches(either: bool, merge_copies: bool = True, segmented: bool = False):
+    """mapInArrow body: judge partitions sorted by (device_id[, _blk], seq).
+
+    With ``segmented`` every (device, segment) pair is folded on its own from
+    the start state carried on its rows, and ``_blk`` is kept in the output.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state, cur_dev, last_seq = None, object(), None
@@ -134,6 +144,9 @@ def _fold_batches(either: bool, merge_copies: bool = True):
             if batch.num_rows == 0:
                 continue
             devices = batch.column("device_id").to_pylist()
+            if segmented:
+                blocks = batch.column(BLOCK).to_pylist()
+                devices = [None if d is None else (d, b) for d, b in zip(devices, blocks)]
             seqs = batch.column("seq").to_pylist()
             tss = batch.column("ts_ms").to_pylist()
             lat_arr, lon_arr = batch.column("latitude"), batch.column("longitude")
@@ -151,12 +164,13 @@ def _fold_batches(either: bool, merge_copies: bool = True):
             keep, verdicts, details, ref_seq, ref_ts, state, cur_dev, last_seq = judge_rows(
                 devices, seqs, lat_bits, lon_bits, tss, start, state, cur_dev, last_seq, either, merge_copies)
             idx = pa.array(keep, type=pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("seq").take(idx), batch.column("device_id").take(idx),
-                 lat_arr.take(idx), lon_arr.take(idx), batch.column("ts_ms").take(idx),
-                 pa.array(verdicts, type=pa.string()), pa.array(details, type=pa.string()),
-                 pa.array(ref_seq, type=pa.int64()), pa.array(ref_ts, type=pa.int64())],
-                schema=VERDICT_ARROW)
+            arrays = [batch.column("seq").take(idx), batch.column("device_id").take(idx),
+                      lat_arr.take(idx), lon_arr.take(idx), batch.column("ts_ms").take(idx),
+                      pa.array(verdicts, type=pa.string()), pa.array(details, type=pa.string()),
+                      pa.array(ref_seq, type=pa.int64()), pa.array(ref_ts, type=pa.int64())]
+            if segmented:
+                arrays.append(batch.column(BLOCK).take(idx))
+            yield pa.RecordBatch.from_arrays(arrays, schema=SEGMENT_ARROW if segmented else VERDICT_ARROW)
 
     return run
 
@@ -166,10 +180,24 @@ VERDICT_ARROW = pa.schema([
     ("ts_ms", pa.int64()), ("verdict", pa.string()), ("detail", pa.string()),
     ("accepted_seq", pa.int64()), ("accepted_ts_ms", pa.int64()),
 ])
+SEGMENT_ARROW = VERDICT_ARROW.append(pa.field(BLOCK, pa.int64()))
+SEGMENT_VERDICT = T.StructType(schemas.VERDICT.fields + [T.StructField(BLOCK, T.LongType())])
+
+
+def _fold(rows: DataFrame, either: bool, merge_copies: bool, order_cols: list[str], segmented: bool) -> DataFrame:
+    """Hash-partition by device (and segment), sort into arrival order and run the fold."""
+    keys = ["device_id", BLOCK] if segmented else ["device_id"]
+    # An explicit partition count keeps AQE from folding a small input into a
+    # single Python task; on a cluster it is the configured shuffle width.
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered_rows = rows.repartition(width, *keys).sortWithinPartitions(*keys, *order_cols)
+    return ordered_rows.mapInArrow(_fold_batches(either, merge_copies, segmented),
+                                   SEGMENT_VERDICT if segmented else schemas.VERDICT)
 
 
 def classify_pings(pings: DataFrame, moved: str = "both", start: DataFrame | None = None,
-                   order: list[str] | None = None) -> DataFrame:
+                   order: list[str] | None = None,
+                   rows_per_segment: int | None = ordered.DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Give every arrival its verdict under the acceptance rule.
 
     ``pings`` needs ``seq, device_id, latitude, longitude, ts_ms``. ``start``
@@ -183,6 +211,9 @@ def classify_pings(pings: DataFrame, moved: str = "both", start: DataFrame | Non
     ``order`` names other columns that give the arrival order (for example
     broker time, partition and offset of raw messages); ``seq`` then only
     identifies rows, and rows are not merged on equal ``seq``.
+
+    Devices with more than ``rows_per_segment`` rows are folded in parallel
+    segments (see :func:`_segmented_fold`); None folds every device in one task.
     """
     if moved not in ("both", "either"):
         raise ValueError("moved must be 'both' or 'either'")
@@ -200,11 +231,12 @@ def classify_pings(pings: DataFrame, moved: str = "both", start: DataFrame | Non
         rows = (rows.join(saved, "device_id", "left")
                 .where(F.col("_skip_to").isNull() | (F.col("seq") > F.col("_skip_to")))
                 .drop("_skip_to"))
-    # An explicit partition count keeps AQE from folding a small input into a
-    # single Python task; on a cluster it is the configured shuffle width.
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(width, "device_id").sortWithinPartitions("device_id", *order_cols)
-    return ordered.mapInArrow(_fold_batches(moved == "either", merge_copies=not order), schemas.VERDICT)
+    either = moved == "either"
+    if not order and rows_per_segment:
+        busy = ordered.busy_keys(rows, ["device_id"], ["seq"], rows_per_segment)
+        if busy is not None:
+            return _segmented_fold(rows, busy, either)
+    return _fold(rows, either, not order, order_cols, False)
 
 
 def accepted(verdicts: DataFrame) -> DataFrame:
@@ -238,3 +270,148 @@ def verdict_counts(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("pings"),
         *[F.count_if(v == F.lit(name)).alias(name) for name in (FIRST, MOVED, STALE, UNMOVED, INVALID)])
+
+
+# Segment summaries carry accepted pings as (seq, latitude text, longitude text, ts_ms):
+# text keeps null and NaN apart through pandas, and casts back to the exact double.
+_log = logging.getLogger(__name__)
+_ENTRY = "struct<seq:bigint,lat:string,lon:string,ts:bigint>"
+_SCAN_INPUT = ["device_id", BLOCK, "max_ts", "e_has", "e_seq", "e_lat", "e_lon", "e_ts",
+               "x_has", "x_seq", "x_lat", "x_lon", "x_ts"]
+_SCAN_OUTPUT = ("device_id string, _blk bigint, e_has boolean, e_seq bigint, e_lat string, e_lon string, "
+                "e_ts bigint")
+
+
+def _entry_struct(seq, lat, lon, ts):
+    return F.struct(seq.alias("seq"), lat.cast("string").alias("lat"), lon.cast("string").alias("lon"),
+                    ts.alias("ts"))
+
+
+def _exits(verdicts: DataFrame) -> DataFrame:
+    """Per segment, its last accepted ping (segments without one have no row)."""
+    x = _entry_struct(F.col("seq"), F.col("latitude"), F.col("longitude"), F.col("ts_ms"))
+    return (verdicts.where(F.col("verdict").isin(*ACCEPTED))
+            .groupBy("device_id", BLOCK).agg(F.max_by(x, F.col("seq")).alias("x")))
+
+
+def _scan_segments(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Walk one busy device's segments in order and find those whose entry state was wrong.
+
+    A segment's true entry is the exit of the segment before it. If it equals
+    the entry the segment was folded from, the segment's exit stands. If not,
+    the segment must be folded again from the true entry; when every clock in
+    it is at or below that entry's (or missing), nothing in it can be accepted
+    and its exit is the entry itself, so the walk goes on; otherwise the exit
+    is unknown until the next round and the walk stops.
+    """
+    pdf = pdf.sort_values(BLOCK)
+    out = []
+    prev = None
+    for i, r in enumerate(pdf.to_dict("records")):
+        used = (bool(r["e_has"]), int(r["e_seq"]) if r["e_has"] and not pd.isna(r["e_seq"]) else None,
+                r["e_lat"], r["e_lon"], int(r["e_ts"]) if r["e_has"] else None)
+        exit_ = (True, int(r["x_seq"]), r["x_lat"], r["x_lon"], int(r["x_ts"])) if r["x_has"] else used
+        if i == 0:
+            prev = exit_
+            continue
+        true = prev
+        if true[0] == used[0] and (not true[0] or (true[1], true[4]) == (used[1], used[4])):
+            prev = exit_
+            continue
+        out.append((r["device_id"], int(r[BLOCK]), true[0], true[1], true[2], true[3], true[4]))
+        has_clock = not pd.isna(r["max_ts"])
+        if not has_clock or (true[0] and true[4] >= int(r["max_ts"])):
+            prev = true
+            continue
+        break
+    return pd.DataFrame(out, columns=["device_id", BLOCK, "e_has", "e_seq", "e_lat", "e_lon", "e_ts"]).astype(
+        {"e_seq": object, "e_ts": object, "e_lat": object, "e_lon": object})
+
+
+def _with_entries(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Rows of the given segments, starting from those segments' entry states."""
+    e = entries.select("device_id", BLOCK,
+                       F.when(F.col("e_has"), F.col("e_lat").cast("double")).alias("start_latitude"),
+                       F.when(F.col("e_has"), F.col("e_lon").cast("double")).alias("start_longitude"),
+                       F.when(F.col("e_has"), F.col("e_ts")).alias("start_ts_ms"),
+                       F.when(F.col("e_has"), F.col("e_seq")).alias("start_seq"))
+    return rows.drop(*START_COLUMNS).join(e, ["device_id", BLOCK])
+
+
+def _segmented_fold(rows: DataFrame, busy: DataFrame, either: bool, max_rounds: int = 30) -> DataFrame:
+    """The fold with busy devices split into seq segments that are folded in parallel.
+
+    Ordinary devices are folded whole. Each busy device is cut into segments
+    of about ``rows_per_segment`` rows; all segments are folded at once, the
+    first from the device's start state and the others, speculatively, from
+    no state. Usually a segment's path meets the true one after a few pings,
+    so its exit (last accepted ping) is already right. Rounds then repair the
+    rest: :func:`_scan_segments` compares each segment's entry with its
+    predecessor's exit and lists the segments to fold again, which are re-run
+    in parallel; repeat until no entry changes. Every round settles at least
+    one more segment per device, so the result is exact; after ``max_rounds``
+    the devices still unsettled are folded whole, which is exact as well.
+    Intermediate results are checkpointed to the session's checkpoint folder.
+    """
+    spark = rows.sparkSession
+    work_dir(spark)
+    blocked = ordered.with_blocks(rows, ["device_id"], ["seq"], busy)
+    calm = _fold(blocked.where(~F.col(BUSY)).drop(BLOCK, BUSY), either, True, ["seq"], False)
+    seg_rows = blocked.where(F.col(BUSY)).drop(BUSY)
+    speculative = seg_rows.select(*[
+        F.when(F.col(BLOCK) > 0, F.lit(None).cast(seg_rows.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+        if c in START_COLUMNS else F.col(c) for c in seg_rows.columns])
+    base = _fold(speculative, either, True, ["seq"], True).checkpoint()
+    segments = seg_rows.groupBy("device_id", BLOCK).agg(
+        F.max("ts_ms").alias("max_ts"),
+        F.first(_entry_struct(F.col("start_seq"), F.col("start_latitude"), F.col("start_longitude"),
+                              F.col("start_ts_ms"))).alias("start"))
+    entries = segments.select(
+        "device_id", BLOCK, F.when(F.col(BLOCK) == 0, F.col("start")).alias("e"), "max_ts").checkpoint()
+    base_exits = _exits(base).checkpoint()
+    patch = None
+    for round_no in range(max_rounds):
+        exits = base_exits
+        if patch is not None:
+            patched = patch.select("device_id", BLOCK).distinct()
+            exits = base_exits.join(patched, ["device_id", BLOCK], "left_anti").unionByName(_exits(patch))
+        summary = entries.join(exits, ["device_id", BLOCK], "left").select(
+            "device_id", BLOCK, "max_ts",
+            F.col("e.ts").isNotNull().alias("e_has"), F.col("e.seq").alias("e_seq"),
+            F.col("e.lat").alias("e_lat"), F.col("e.lon").alias("e_lon"), F.col("e.ts").alias("e_ts"),
+            F.col("x").isNotNull().alias("x_has"), F.col("x.seq").alias("x_seq"),
+            F.col("x.lat").alias("x_lat"), F.col("x.lon").alias("x_lon"), F.col("x.ts").alias("x_ts"))
+        rerun = summary.groupBy("device_id").applyInPandas(_scan_segments, _SCAN_OUTPUT).checkpoint()
+        if rerun.isEmpty():
+            break
+        _log.info("segmented fold: round %d re-folds some segments", round_no)
+        redo = _fold(_with_entries(seg_rows, rerun), either, True, ["seq"], True)
+        keep = patch.join(rerun.select("device_id", BLOCK), ["device_id", BLOCK], "left_anti") if patch else None
+        patch = (keep.unionByName(redo) if keep is not None else redo).checkpoint()
+        new_e = rerun.select("device_id", BLOCK, F.lit(True).alias("_re"), F.when(F.col("e_has"), F.struct(
+            F.col("e_seq").alias("seq"), F.col("e_lat").alias("lat"), F.col("e_lon").alias("lon"),
+            F.col("e_ts").alias("ts"))).cast(_ENTRY).alias("e_new"))
+        entries = (entries.join(new_e, ["device_id", BLOCK], "left")
+                   .select("device_id", BLOCK,
+                           F.when(F.col("_re").isNotNull(), F.col("e_new")).otherwise(F.col("e")).alias("e"),
+                           "max_ts")
+                   .checkpoint())
+    else:
+        return _settle_whole(calm, base, patch, seg_rows, rerun, either)
+    segmented = base if patch is None else (
+        base.join(patch.select("device_id", BLOCK).distinct(), ["device_id", BLOCK], "left_anti").unionByName(patch))
+    return calm.unionByName(segmented.drop(BLOCK))
+
+
+def _settle_whole(calm, base, patch, seg_rows, pending, either) -> DataFrame:
+    """Fold the devices still unsettled after the last round whole, and keep the rest.
+
+    ``seg_rows`` carry each device's own start state on every row, so folding
+    a device's rows without segments is the plain, exact fold.
+    """
+    devices = pending.select("device_id").distinct()
+    settled = base if patch is None else (
+        base.join(patch.select("device_id", BLOCK).distinct(), ["device_id", BLOCK], "left_anti").unionByName(patch))
+    settled = settled.join(devices, "device_id", "left_anti").drop(BLOCK)
+    whole = seg_rows.join(devices, "device_id", "left_semi").drop(BLOCK)
+    return calm.unionByName(settled).unionByName(_fold(whole, either, True, ["seq"], False))

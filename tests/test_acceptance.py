@@ -177,3 +177,42 @@ def test_unknown_mode_rejected_only_for_bad_names(spark, moved):
 def test_last_positions_take_latest_accepted(spark):
     got = acceptance.last_positions(acceptance.classify_pings(_pings(spark, GOLDEN))).collect()
     assert sorted(r.seq for r in got) == [11, 12, 15, 16, 19]
+
+
+def _busy_rows(n=1500):
+    """Made-up arrivals of two busy devices: parked stretches, repeats, a far-future clock, nulls."""
+    import random
+    rng = random.Random(11)
+    rows = []
+    for i in range(n):
+        dev = "hot" if i % 3 else "warm"
+        if i % 97 == 0:
+            ts = 10_000_000
+        elif i % 41 == 0:
+            ts = None
+        else:
+            ts = i * 10 - rng.randint(0, 40)
+        lat = None if i % 53 == 0 else float(rng.randint(0, 3))
+        lon = float(rng.choice([0, 1, 2, -0.0, NAN]))
+        rows.append((i, dev, lat, lon, ts))
+    return rows
+
+
+@pytest.mark.parametrize("moved", ["both", "either"])
+def test_segmented_fold_equals_whole_device_fold(spark, moved):
+    rows = _busy_rows()
+    expected = brute_force(rows, either=moved == "either")
+    got = acceptance.classify_pings(_pings(spark, rows), moved=moved, rows_per_segment=60).collect()
+    assert {r.seq: r.verdict for r in got} == expected
+    whole = acceptance.classify_pings(_pings(spark, rows), moved=moved, rows_per_segment=None)
+    assert spark_rows(acceptance.classify_pings(_pings(spark, rows), moved=moved, rows_per_segment=60)) == \
+        spark_rows(whole)
+
+
+def test_segmented_fold_with_saved_state(spark):
+    rows = _busy_rows(900)
+    saved = spark.createDataFrame([("hot", 1.0, 1.0, 500, 40)],
+                                  "device_id string, latitude double, longitude double, ts_ms long, last_seq long")
+    whole = acceptance.classify_pings(_pings(spark, rows), start=saved, rows_per_segment=None)
+    split = acceptance.classify_pings(_pings(spark, rows), start=saved, rows_per_segment=50)
+    assert spark_rows(split) == spark_rows(whole)

@@ -33,3 +33,8 @@ def epoch_ms(ts: Column) -> Column:
 def utc_minute_of_ms(ms: Column) -> Column:
     """An epoch-milliseconds value truncated to its UTC minute, as a timestamp."""
     return F.timestamp_micros(F.floor(ms / F.lit(60_000)) * F.lit(MICROS_PER_MINUTE))
+
+
+def utc_hour_of_ms(ms: Column) -> Column:
+    """An epoch-milliseconds value truncated to its UTC hour, as a timestamp."""
+    return F.timestamp_micros(F.floor(ms / F.lit(3_600_000)) * F.lit(MICROS_PER_HOUR))

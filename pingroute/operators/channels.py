@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pingroute import schemas
 from pingroute.functions.payload import ping_payload, sse_frame
+from pingroute.functions.time import utc_hour
 from pingroute.operators import ordered
 
 OPEN, CLOSE = "open", "close"
@@ -129,4 +130,8 @@ def coverage(updates_flagged: DataFrame, channels: DataFrame) -> DataFrame:
         F.coalesce("open_now", F.lit(False)).alias("open_now"))
 
 
-UPDATE_COLUMNS = schemas.PING_COLUMNS
+def viewer_counts(subscriptions: DataFrame) -> DataFrame:
+    """Per device and UTC hour of ``event_ts``: openings and distinct viewers."""
+    opens = distinct_events(subscriptions).where(F.col("action") == F.lit(OPEN))
+    return opens.groupBy("device_id", utc_hour(F.col("event_ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("opens"), F.count_distinct("viewer_id").alias("viewers"))

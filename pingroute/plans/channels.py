@@ -109,3 +109,19 @@ def watched_devices_without_pings(spark: SparkSession, base_dir: str) -> DataFra
     """Subscribed device ids that never sent a ping."""
     return channels.watched_without_pings(_subscriptions(spark, base_dir),
                                           read_table(spark, base_dir, "device_pings"))
+
+
+VIEWER_COUNTS_PER_DEVICE_SQL = """
+SELECT device_id, time_bucket(INTERVAL 1 HOUR, event_ts) AS hour, count(*) AS opens,
+       count(DISTINCT viewer_id) AS viewers
+FROM (SELECT DISTINCT * FROM subscriptions) WHERE action = 'open' GROUP BY ALL"""
+
+
+def viewer_counts_per_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per device and UTC hour of the relay clock: feed openings and distinct viewers opening it.
+
+    Sizes the relay's fan-out per device. Copies (equal ``sub_event_id``)
+    count once; only the exact action ``open`` counts; null viewers are
+    counted as openings but not as viewers.
+    """
+    return channels.viewer_counts(_subscriptions(spark, base_dir))

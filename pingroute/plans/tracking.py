@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingroute.functions.time import utc_hour_of_ms
 from pingroute.operators import acceptance, tracks
 from pingroute.sources import read_table
 
@@ -187,3 +188,18 @@ def speed_jumps(spark: SparkSession, base_dir: str, max_kmh: float = 250.0) -> D
 def device_bounding_boxes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extent of each device's published positions with a usable fix."""
     return tracks.bounding_boxes(live_updates(spark, base_dir))
+
+
+ACCEPTED_RATE_PER_HOUR_SQL = VERDICTS_SQL_CTE + """
+SELECT device_id, make_timestamp((ts_ms // 3600000) * 3600000 * 1000) AS hour, count(*) AS updates
+FROM verdicts WHERE verdict IN ('first', 'moved') GROUP BY ALL"""
+
+
+def accepted_rate_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted updates per device and UTC hour of the device clock.
+
+    Shows which devices flood the relay and when; every accepted update has a
+    clock, so every update falls in one hour.
+    """
+    return (live_updates(spark, base_dir).groupBy("device_id", utc_hour_of_ms(F.col("ts_ms")).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("updates")))

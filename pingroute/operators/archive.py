@@ -23,7 +23,12 @@ THIRTY_DAYS_MS = 2_592_000_000
 
 
 def arrivals(pings: DataFrame) -> DataFrame:
-    """One row per distinct ``seq``."""
+    """One row per distinct ``seq``.
+
+    Rows with equal ``seq`` are identical copies, so filters may be applied
+    before this step (where they reach the Parquet scan) without changing
+    the result.
+    """
     return pings.dropDuplicates(["seq"])
 
 
@@ -62,7 +67,7 @@ def busiest_devices(pings: DataFrame, k: int = 10) -> DataFrame:
 
 def lag_quantiles(pings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per device: arrivals with a clock, and approximate p50 / p99 of ingest time minus device clock (ms)."""
-    rows = arrivals(pings.select("seq", "device_id", "ts_ms", "received_at")).where(F.col("ts_ms").isNotNull())
+    rows = arrivals(pings.select("seq", "device_id", "ts_ms", "received_at").where(F.col("ts_ms").isNotNull()))
     lag = epoch_ms(F.col("received_at")) - F.col("ts_ms")
     q = F.percentile_approx(lag, [0.5, 0.99], accuracy)
     return (rows.groupBy("device_id").agg(F.count(F.lit(1)).alias("pings"), q.alias("q"))
@@ -72,7 +77,7 @@ def lag_quantiles(pings: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def late_pings(pings: DataFrame, min_behind_ms: int = 60_000,
                rows_per_block: int = ordered.DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Arrivals behind the newest earlier reading of their device by at least ``min_behind_ms``."""
-    rows = arrivals(pings.select("seq", "device_id", "ts_ms")).where(F.col("ts_ms").isNotNull())
+    rows = arrivals(pings.select("seq", "device_id", "ts_ms").where(F.col("ts_ms").isNotNull()))
     rows = ordered.prefix_within(rows, ["device_id"], ["seq"], F.col("ts_ms"), "_newest", "max", False,
                                  rows_per_block)
     return (rows.withColumn("behind_ms", F.col("_newest") - F.col("ts_ms"))
@@ -82,7 +87,7 @@ def late_pings(pings: DataFrame, min_behind_ms: int = 60_000,
 
 def clock_anomalies(pings: DataFrame) -> DataFrame:
     """Arrivals whose clock is over a day ahead of ingest or over thirty days behind it."""
-    rows = arrivals(pings.select("seq", "device_id", "ts_ms", "received_at")).where(F.col("ts_ms").isNotNull())
+    rows = arrivals(pings.select("seq", "device_id", "ts_ms", "received_at").where(F.col("ts_ms").isNotNull()))
     r = epoch_ms(F.col("received_at"))
     kind = (F.when(F.col("ts_ms") > r + F.lit(DAY_MS), F.lit("future"))
             .when(F.col("ts_ms") < r - F.lit(THIRTY_DAYS_MS), F.lit("past")))
@@ -172,8 +177,8 @@ def coordinate_quality(pings: DataFrame) -> DataFrame:
 
 def grid_heatmap(pings: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """Per UTC hour and grid cell: arrivals with a usable fix and distinct devices."""
-    rows = arrivals(pings.select("seq", "device_id", "latitude", "longitude", "received_at"))
-    rows = rows.where(usable_fix(F.col("latitude"), F.col("longitude")))
+    rows = arrivals(pings.select("seq", "device_id", "latitude", "longitude", "received_at")
+                    .where(usable_fix(F.col("latitude"), F.col("longitude"))))
     cell_lat = F.floor(F.col("latitude") * F.lit(float(cells_per_degree))).cast("int")
     cell_lon = F.floor(F.col("longitude") * F.lit(float(cells_per_degree))).cast("int")
     return rows.groupBy(utc_hour(F.col("received_at")).alias("hour"), cell_lat.alias("cell_lat"),

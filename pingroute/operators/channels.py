@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingroute import schemas
 from pingroute.functions.payload import ping_payload, sse_frame
 from pingroute.functions.time import utc_hour
 from pingroute.operators import ordered

@@ -20,7 +20,7 @@ def tracking_job(messages: DataFrame, topic: str = DEFAULT_TOPIC,
     time, partition, offset); a ping without a device id is invalid and
     dropped. Accepted pings become ``msg_id, device_id, endpoint, payload``.
     """
-    decoded = decode.decode_pings(messages, topic)
+    decoded = decode.decode_pings(messages, topic, ["msg_id", "kafka_partition", "kafka_offset", "broker_ts"])
     dead = decode.rejected_payloads(decoded).select("msg_id", "kafka_partition", "kafka_offset", "text", "reason")
     pings = (decode.valid_pings(decoded).where(F.col("device_id").isNotNull())
              .select(F.col("msg_id").alias("seq"), "device_id", "latitude", "longitude", "ts_ms", *ARRIVAL_ORDER))

@@ -31,26 +31,28 @@ def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ping_messages")
 
 
-def decoded_pings(spark: SparkSession, base_dir: str, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
+def decoded_pings(spark: SparkSession, base_dir: str, topic: str | None = DEFAULT_TOPIC,
+                  keep: list[str] | None = None) -> DataFrame:
     """Every message of ``topic`` (all topics for None) with its decoded fields and reason."""
-    return decode.decode_pings(_messages(spark, base_dir), topic)
+    return decode.decode_pings(_messages(spark, base_dir), topic, keep)
 
 
 def decode_pings(spark: SparkSession, base_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Typed pings of one topic; a failed message has null fields and names its reason."""
-    return decoded_pings(spark, base_dir, topic).select(
+    return decoded_pings(spark, base_dir, topic, ["msg_id"]).select(
         "msg_id", "device_id", "latitude", "longitude", "ts_ms", "reason")
 
 
 def valid_pings(spark: SparkSession, base_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Decoded pings only; a message of all-null fields still passes."""
-    return decode.valid_pings(decoded_pings(spark, base_dir, topic)).select(
+    return decode.valid_pings(decoded_pings(spark, base_dir, topic, ["msg_id"])).select(
         "msg_id", "device_id", "latitude", "longitude", "ts_ms")
 
 
 def rejected_payloads(spark: SparkSession, base_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Dead-letter rows: undecodable messages with their text and reason."""
-    return decode.rejected_payloads(decoded_pings(spark, base_dir, topic)).select(
+    keep = ["msg_id", "kafka_partition", "kafka_offset"]
+    return decode.rejected_payloads(decoded_pings(spark, base_dir, topic, keep)).select(
         "msg_id", "kafka_partition", "kafka_offset", "text", "reason")
 
 
@@ -63,7 +65,7 @@ def decode_binary_messages(spark: SparkSession, base_dir: str,
 
 def decode_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly decode health per topic: messages per outcome (ok or failure reason)."""
-    return decode.decode_outcomes(decoded_pings(spark, base_dir, None)).select(
+    return decode.decode_outcomes(decoded_pings(spark, base_dir, None, ["topic", "broker_ts"])).select(
         "topic", "hour", "outcome", "messages")
 
 
@@ -89,9 +91,9 @@ def assign_arrival_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def device_partition_spread(spark: SparkSession, base_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Devices whose messages land on more than one partition."""
-    return messages.partition_spread(decoded_pings(spark, base_dir, topic))
+    return messages.partition_spread(decoded_pings(spark, base_dir, topic, ["kafka_partition"]))
 
 
 def message_key_mismatch(spark: SparkSession, base_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Keyed messages whose key disagrees with the device id inside the payload."""
-    return messages.key_mismatch(decoded_pings(spark, base_dir, topic))
+    return messages.key_mismatch(decoded_pings(spark, base_dir, topic, ["msg_id", "msg_key"]))

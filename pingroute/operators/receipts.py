@@ -79,8 +79,8 @@ def delay_per_hour(receipts: DataFrame, pings: DataFrame) -> DataFrame:
     first_ok = (distinct_receipts(receipts).where(F.col("ok"))
                 .groupBy("device_id", "seq").agg(F.min("sent_at").alias("first_ok")))
     arrived = pings.select("device_id", "seq", "received_at").dropDuplicates(["device_id", "seq"])
-    delay = (F.unix_micros(F.col("first_ok")) - F.unix_micros(F.col("received_at"))) / F.lit(1000.0)
-    return (arrived.join(first_ok, ["device_id", "seq"]).withColumn("delay_ms", delay)
+    delay_us = F.unix_micros(F.col("first_ok")) - F.unix_micros(F.col("received_at"))
+    return (arrived.join(first_ok, ["device_id", "seq"]).withColumn("delay_us", delay_us)
             .groupBy(utc_hour(F.col("received_at")).alias("hour"))
-            .agg(F.count(F.lit(1)).alias("pings"), F.avg("delay_ms").alias("avg_delay_ms"),
-                 F.max("delay_ms").alias("max_delay_ms")))
+            .agg(F.count(F.lit(1)).alias("pings"), (F.avg("delay_us") / F.lit(1000.0)).alias("avg_delay_ms"),
+                 (F.max("delay_us") / F.lit(1000.0)).alias("max_delay_ms")))

@@ -140,6 +140,7 @@ def _fold_batches(either: bool, merge_copies: bool = True, segmented: bool = Fal
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state, cur_dev, last_seq = None, object(), None
+        pos_group, pos = object(), 0
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -169,7 +170,13 @@ def _fold_batches(either: bool, merge_copies: bool = True, segmented: bool = Fal
                       pa.array(verdicts, type=pa.string()), pa.array(details, type=pa.string()),
                       pa.array(ref_seq, type=pa.int64()), pa.array(ref_ts, type=pa.int64())]
             if segmented:
-                arrays.append(batch.column(BLOCK).take(idx))
+                positions = []
+                for i in keep:
+                    if devices[i] != pos_group:
+                        pos_group, pos = devices[i], 0
+                    pos += 1
+                    positions.append(pos)
+                arrays += [batch.column(BLOCK).take(idx), pa.array(positions, type=pa.int64())]
             yield pa.RecordBatch.from_arrays(arrays, schema=SEGMENT_ARROW if segmented else VERDICT_ARROW)
 
     return run
@@ -180,8 +187,10 @@ VERDICT_ARROW = pa.schema([
     ("ts_ms", pa.int64()), ("verdict", pa.string()), ("detail", pa.string()),
     ("accepted_seq", pa.int64()), ("accepted_ts_ms", pa.int64()),
 ])
-SEGMENT_ARROW = VERDICT_ARROW.append(pa.field(BLOCK, pa.int64()))
-SEGMENT_VERDICT = T.StructType(schemas.VERDICT.fields + [T.StructField(BLOCK, T.LongType())])
+# Segmented output adds the segment and each row's 1-based position in it (arrival order).
+SEGMENT_ARROW = VERDICT_ARROW.append(pa.field(BLOCK, pa.int64())).append(pa.field("_pos", pa.int64()))
+SEGMENT_VERDICT = T.StructType(schemas.VERDICT.fields + [T.StructField(BLOCK, T.LongType()),
+                                                         T.StructField("_pos", T.LongType())])
 
 
 def _fold(rows: DataFrame, either: bool, merge_copies: bool, order_cols: list[str], segmented: bool) -> DataFrame:
@@ -232,10 +241,11 @@ def classify_pings(pings: DataFrame, moved: str = "both", start: DataFrame | Non
                 .where(F.col("_skip_to").isNull() | (F.col("seq") > F.col("_skip_to")))
                 .drop("_skip_to"))
     either = moved == "either"
-    if not order and rows_per_segment:
-        busy = ordered.busy_keys(rows, ["device_id"], ["seq"], rows_per_segment)
+    if rows_per_segment:
+        busy = ordered.busy_keys(rows.where(F.col("device_id").isNotNull()), ["device_id"], order_cols,
+                                 rows_per_segment)
         if busy is not None:
-            return _segmented_fold(rows, busy, either)
+            return _segmented_fold(rows, busy, either, not order, order_cols)
     return _fold(rows, either, not order, order_cols, False)
 
 
@@ -288,10 +298,10 @@ def _entry_struct(seq, lat, lon, ts):
 
 
 def _exits(verdicts: DataFrame) -> DataFrame:
-    """Per segment, its last accepted ping (segments without one have no row)."""
+    """Per segment, its last accepted ping in arrival order (segments without one have no row)."""
     x = _entry_struct(F.col("seq"), F.col("latitude"), F.col("longitude"), F.col("ts_ms"))
     return (verdicts.where(F.col("verdict").isin(*ACCEPTED))
-            .groupBy("device_id", BLOCK).agg(F.max_by(x, F.col("seq")).alias("x")))
+            .groupBy("device_id", BLOCK).agg(F.max_by(x, F.col("_pos")).alias("x")))
 
 
 def _scan_segments(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -338,7 +348,8 @@ def _with_entries(rows: DataFrame, entries: DataFrame) -> DataFrame:
     return rows.drop(*START_COLUMNS).join(e, ["device_id", BLOCK])
 
 
-def _segmented_fold(rows: DataFrame, busy: DataFrame, either: bool, max_rounds: int = 30) -> DataFrame:
+def _segmented_fold(rows: DataFrame, busy: DataFrame, either: bool, merge_copies: bool = True,
+                    order_cols: tuple | list = ("seq",), max_rounds: int = 30) -> DataFrame:
     """The fold with busy devices split into seq segments that are folded in parallel.
 
     Ordinary devices are folded whole. Each busy device is cut into segments
@@ -355,13 +366,14 @@ def _segmented_fold(rows: DataFrame, busy: DataFrame, either: bool, max_rounds:
     """
     spark = rows.sparkSession
     work_dir(spark)
-    blocked = ordered.with_blocks(rows, ["device_id"], ["seq"], busy)
-    calm = _fold(blocked.where(~F.col(BUSY)).drop(BLOCK, BUSY), either, True, ["seq"], False)
+    order_cols = list(order_cols)
+    blocked = ordered.with_blocks(rows, ["device_id"], order_cols, busy)
+    calm = _fold(blocked.where(~F.col(BUSY)).drop(BLOCK, BUSY), either, merge_copies, order_cols, False)
     seg_rows = blocked.where(F.col(BUSY)).drop(BUSY)
     speculative = seg_rows.select(*[
         F.when(F.col(BLOCK) > 0, F.lit(None).cast(seg_rows.schema[c].dataType)).otherwise(F.col(c)).alias(c)
         if c in START_COLUMNS else F.col(c) for c in seg_rows.columns])
-    base = _fold(speculative, either, True, ["seq"], True).checkpoint()
+    base = _fold(speculative, either, merge_copies, order_cols, True).checkpoint()
     segments = seg_rows.groupBy("device_id", BLOCK).agg(
         F.max("ts_ms").alias("max_ts"),
         F.first(_entry_struct(F.col("start_seq"), F.col("start_latitude"), F.col("start_longitude"),
@@ -385,7 +397,7 @@ def _segmented_fold(rows: DataFrame, busy: DataFrame, either: bool, max_rounds:
         if rerun.isEmpty():
             break
         _log.info("segmented fold: round %d re-folds some segments", round_no)
-        redo = _fold(_with_entries(seg_rows, rerun), either, True, ["seq"], True)
+        redo = _fold(_with_entries(seg_rows, rerun), either, merge_copies, order_cols, True)
         keep = patch.join(rerun.select("device_id", BLOCK), ["device_id", BLOCK], "left_anti") if patch else None
         patch = (keep.unionByName(redo) if keep is not None else redo).checkpoint()
         new_e = rerun.select("device_id", BLOCK, F.lit(True).alias("_re"), F.when(F.col("e_has"), F.struct(
@@ -397,13 +409,13 @@ def _segmented_fold(rows: DataFrame, busy: DataFrame, either: bool, max_rounds:
                            "max_ts")
                    .checkpoint())
     else:
-        return _settle_whole(calm, base, patch, seg_rows, rerun, either)
+        return _settle_whole(calm, base, patch, seg_rows, rerun, either, merge_copies, order_cols)
     segmented = base if patch is None else (
         base.join(patch.select("device_id", BLOCK).distinct(), ["device_id", BLOCK], "left_anti").unionByName(patch))
-    return calm.unionByName(segmented.drop(BLOCK))
+    return calm.unionByName(segmented.drop(BLOCK, "_pos"))
 
 
-def _settle_whole(calm, base, patch, seg_rows, pending, either) -> DataFrame:
+def _settle_whole(calm, base, patch, seg_rows, pending, either, merge_copies, order_cols) -> DataFrame:
     """Fold the devices still unsettled after the last round whole, and keep the rest.
 
     ``seg_rows`` carry each device's own start state on every row, so folding
@@ -412,6 +424,6 @@ def _settle_whole(calm, base, patch, seg_rows, pending, either) -> DataFrame:
     devices = pending.select("device_id").distinct()
     settled = base if patch is None else (
         base.join(patch.select("device_id", BLOCK).distinct(), ["device_id", BLOCK], "left_anti").unionByName(patch))
-    settled = settled.join(devices, "device_id", "left_anti").drop(BLOCK)
+    settled = settled.join(devices, "device_id", "left_anti").drop(BLOCK, "_pos")
     whole = seg_rows.join(devices, "device_id", "left_semi").drop(BLOCK)
-    return calm.unionByName(settled).unionByName(_fold(whole, either, True, ["seq"], False))
+    return calm.unionByName(settled).unionByName(_fold(whole, either, merge_copies, order_cols, False))

@@ -216,3 +216,17 @@ def test_segmented_fold_with_saved_state(spark):
     whole = acceptance.classify_pings(_pings(spark, rows), start=saved, rows_per_segment=None)
     split = acceptance.classify_pings(_pings(spark, rows), start=saved, rows_per_segment=50)
     assert spark_rows(split) == spark_rows(whole)
+
+
+def test_segmented_fold_follows_a_given_arrival_order(spark):
+    rows = _busy_rows(900)
+    # Arrival order reverses seq inside runs of seven, so seq only identifies rows.
+    arrived = {r[0]: (r[0] // 7) * 7 + (6 - r[0] % 7) for r in rows}
+    df = spark.createDataFrame([r + (arrived[r[0]],) for r in rows],
+                               "seq long, device_id string, latitude double, longitude double, ts_ms long, "
+                               "arrived long")
+    expected_by_arrival = brute_force([(arrived[r[0]],) + r[1:] for r in rows])
+    expected = {seq: expected_by_arrival[a] for seq, a in arrived.items()}
+    for size in (None, 40):
+        got = acceptance.classify_pings(df, order=["arrived"], rows_per_segment=size).collect()
+        assert {r.seq: r.verdict for r in got} == expected

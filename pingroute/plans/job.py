@@ -13,15 +13,20 @@ from pingroute.sources import read_table
 
 def tracking_job(messages: DataFrame, topic: str = DEFAULT_TOPIC,
                  base_url: str = delivery.DEFAULT_BASE_URL) -> tuple[DataFrame, DataFrame]:
-    """(updates, dead letters) of one topic's messages.
+    """(updates, dead letters) of one topic's messages, batch or streaming.
 
     Messages are decoded with the fixed ping schema; failures become dead
     letters. Decoded pings are judged per device in arrival order (broker
     time, partition, offset); a ping without a device id is invalid and
     dropped. Accepted pings become ``msg_id, device_id, endpoint, payload``.
+    A streaming ``messages`` gets the streaming rule with per-device state
+    (see :mod:`pingroute.streaming.job`); start its two outputs as streams.
     """
     decoded = decode.decode_pings(messages, topic, ["msg_id", "kafka_partition", "kafka_offset", "broker_ts"])
     dead = decode.rejected_payloads(decoded).select("msg_id", "kafka_partition", "kafka_offset", "text", "reason")
+    if messages.isStreaming:
+        from pingroute.streaming.job import updates_stream
+        return updates_stream(decoded, base_url), dead
     pings = (decode.valid_pings(decoded).where(F.col("device_id").isNotNull())
              .select(F.col("msg_id").alias("seq"), "device_id", "latitude", "longitude", "ts_ms", *ARRIVAL_ORDER))
     verdicts = acceptance.classify_pings(pings, order=ARRIVAL_ORDER)

@@ -5,7 +5,7 @@ import pytest
 
 from pingroute.operators import decode
 from pingroute.plans import messages
-from tests import json_reference
+from tests import json_rules
 from tests.conftest import data_dir
 
 # Made-up message bodies covering each decoding rule, with the expected outcome.
@@ -61,17 +61,17 @@ def test_decoding_cases(spark):
         assert all(_same(a, b) for a, b in zip(row, expected)), (value, row, expected)
 
 
-def test_reference_rules_agree_on_cases():
+def test_rule_statement_agrees_on_cases():
     for value, expected in CASES:
-        assert all(_same(a, b) for a, b in zip(json_reference.decode(value), expected)), value
+        assert all(_same(a, b) for a, b in zip(json_rules.decode(value), expected)), value
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_decoder_matches_reference_rules_on_tables(spark, folder):
+def test_decoder_matches_rule_statement_on_tables(spark, folder):
     base = data_dir(folder)
     got = {r.msg_id: tuple(r)[1:] for r in messages.decode_pings(spark, base).collect()}
     table = pq.read_table(f"{base}/ping_messages.parquet").to_pylist()
-    expected = {r["msg_id"]: json_reference.decode(r["value"]) for r in table
+    expected = {r["msg_id"]: json_rules.decode(r["value"]) for r in table
                 if r["topic"] == messages.DEFAULT_TOPIC}
     assert got.keys() == expected.keys()
     bad = [k for k in expected if not all(_same(a, b) for a, b in zip(got[k], expected[k]))]

@@ -1,35 +1,63 @@
 """Per-minute ping and device counts by device clock, kept up to date as pings stream in.
 
-Late pings update their minute; nothing is dropped, so there is no watermark
-and the state keeps every (minute, device) count. Each micro-batch appends the
-(minute, device) counts it changed to a log table, tagged with the batch id;
-:func:`minute_counts` folds the log into the current per-minute totals.
+Late pings update their minute; nothing is dropped, so there is no watermark.
+The stream arrives in ascending ``seq``, so a copy of an arrival is any row at
+or below the last ``seq`` already seen for its device: the only state is one
+number per device. Each micro-batch emits, per device, how many new arrivals
+fell into each minute, and appends those increments (tagged with the batch id)
+to a log table; :func:`minute_counts` sums the log into per-minute totals.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from pingroute.functions.time import utc_minute_of_ms
+STATE_SCHEMA = "last_seq long"
+INCREMENTS = "device_id string, minute long, pings long"
+MS_PER_MINUTE = 60_000
 
 
-def device_minute_counts(pings: DataFrame) -> DataFrame:
-    """Streaming count of distinct arrivals per (minute of device clock, device)."""
-    return (pings.select("seq", "device_id", "ts_ms").dropDuplicates(["seq"])
-            .where(F.col("ts_ms").isNotNull())
-            .groupBy(utc_minute_of_ms(F.col("ts_ms")).alias("window_start"), "device_id")
-            .agg(F.count(F.lit(1)).alias("pings")))
+def _new_arrivals(key, pdfs, state):
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    last = state.get[0] if state.exists else None
+    if last is not None:
+        pdf = pdf[pdf["seq"] > last]
+    pdf = pdf.drop_duplicates("seq")
+    if len(pdf) == 0:
+        return
+    state.update((int(pdf["seq"].max()),))
+    clocked = pdf[~pdf["ts_null"].astype(bool)]
+    if len(clocked) == 0:
+        return
+    minutes = clocked["ts_v"].astype("int64") // MS_PER_MINUTE
+    counts = minutes.value_counts()
+    yield pd.DataFrame({"device_id": key[0], "minute": counts.index.astype("int64"),
+                        "pings": counts.to_numpy(dtype="int64")})
+
+
+def minute_increments(pings: DataFrame) -> DataFrame:
+    """Stream of (device, minute of device clock, new arrivals) increments, copies skipped."""
+    prepared = pings.select("device_id", "seq", F.coalesce(F.col("ts_ms"), F.lit(0)).alias("ts_v"),
+                            F.col("ts_ms").isNull().alias("ts_null"))
+    return prepared.groupBy("device_id").applyInPandasWithState(
+        _new_arrivals, INCREMENTS, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def start_minute_counts(pings: DataFrame, log_path: str, checkpoint: str,
                         available_now: bool = False) -> StreamingQuery:
-    """Start the stream; every micro-batch appends its changed (minute, device) counts to ``log_path``."""
+    """Start the stream; every micro-batch appends its per-(device, minute) increments to ``log_path``.
+
+    A replayed micro-batch writes the same increments under the same batch
+    id, so :func:`minute_counts` counts each batch id once.
+    """
     def append_changes(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_path)
 
-    writer = (device_minute_counts(pings).writeStream.outputMode("update")
+    writer = (minute_increments(pings).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(append_changes))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -37,7 +65,10 @@ def start_minute_counts(pings: DataFrame, log_path: str, checkpoint: str,
 
 
 def minute_counts(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current totals per minute from the change log: ``window_start, pings, devices``."""
-    log = spark.read.parquet(log_path)
-    latest = log.groupBy("window_start", "device_id").agg(F.max_by("pings", "batch_id").alias("pings"))
-    return latest.groupBy("window_start").agg(F.sum("pings").alias("pings"), F.count(F.lit(1)).alias("devices"))
+    """Current totals per minute from the increment log: ``window_start, pings, devices``."""
+    log = spark.read.parquet(log_path).dropDuplicates(["batch_id", "device_id", "minute"])
+    per_device = log.groupBy("minute", "device_id").agg(F.sum("pings").alias("pings"))
+    return (per_device.groupBy("minute")
+            .agg(F.sum("pings").alias("pings"), F.count(F.lit(1)).alias("devices"))
+            .select(F.timestamp_micros(F.col("minute") * F.lit(MS_PER_MINUTE * 1000)).alias("window_start"),
+                    "pings", "devices"))

@@ -163,3 +163,9 @@ def grid_cell_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
 def device_id_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids that differ only by case or surrounding white space."""
     return archive.id_variants(_pings(spark, base_dir))
+
+
+DEVICE_ID_VARIANTS_SQL = """
+SELECT norm_id, count(DISTINCT device_id) AS variants, count(DISTINCT seq) AS pings
+FROM (SELECT seq, device_id, lower(regexp_replace(device_id, '^\\s+|\\s+$', '', 'g')) AS norm_id FROM device_pings)
+GROUP BY norm_id HAVING count(DISTINCT device_id) >= 2"""

@@ -125,3 +125,9 @@ def viewer_counts_per_device(spark: SparkSession, base_dir: str) -> DataFrame:
     counted as openings but not as viewers.
     """
     return channels.viewer_counts(_subscriptions(spark, base_dir))
+
+
+RELAY_FEED_SQL = _UPDATES_AND_CHANNELS + """
+SELECT device_id, seq, 'data:' || replace(to_json(struct_pack(deviceId := device_id, latitude := latitude,
+       longitude := longitude, "timestamp" := ts_ms))::VARCHAR, ':NaN,', ':"NaN",') || chr(10) || chr(10) AS frame
+FROM delivered"""

@@ -48,3 +48,10 @@ def publish_updates_http(spark: SparkSession, base_dir: str, base_url: str = del
     """POST every accepted update to its relay endpoint and return the receipts."""
     return delivery.push_http(routed_updates(spark, base_dir, base_url), make_transport)
 
+
+
+PUBLISH_UPDATES_KAFKA_SQL = VERDICTS_SQL_CTE + """
+SELECT seq, 'fleet.gps.updates' AS topic, encode(device_id) AS key,
+       encode(replace(to_json(struct_pack(deviceId := device_id, latitude := latitude, longitude := longitude,
+       "timestamp" := ts_ms))::VARCHAR, ':NaN,', ':"NaN",')) AS value
+FROM verdicts WHERE verdict IN ('first', 'moved')"""

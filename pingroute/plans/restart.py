@@ -5,8 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pingroute.operators import acceptance, snapshot
+from pingroute.plans.tracking import LOCATION_JOB_RESTART_SQL, walk_sql
 from pingroute.sources import read_table
 
+_MERGED = walk_sql(restart=True) + """, newest AS (
+  SELECT device_id, arg_max(latitude, seq) AS n_lat, arg_max(longitude, seq) AS n_lon, arg_max(ts_ms, seq) AS n_ts
+  FROM verdicts WHERE verdict IN ('first', 'moved') GROUP BY device_id
+), seen AS (
+  SELECT device_id, max(seq) AS n_last FROM device_pings GROUP BY device_id
+), merged AS (
+  SELECT device_id,
+         CASE WHEN n.device_id IS NOT NULL THEN n_lat ELSE o.latitude END AS latitude,
+         CASE WHEN n.device_id IS NOT NULL THEN n_lon ELSE o.longitude END AS longitude,
+         CASE WHEN n.device_id IS NOT NULL THEN n_ts ELSE o.ts_ms END AS ts_ms,
+         greatest(o.last_seq, seen.n_last) AS last_seq
+  FROM (SELECT device_id, latitude, longitude, ts_ms, last_seq FROM position_snapshot) o
+  FULL JOIN newest n USING (device_id) LEFT JOIN seen USING (device_id)
+)
+"""
+
+MERGE_POSITION_SNAPSHOT_SQL = _MERGED + "SELECT device_id, latitude, longitude, ts_ms, last_seq FROM merged"
+
+POSITION_CHANGES_SQL = _MERGED + """
+SELECT m.device_id, CASE WHEN o.device_id IS NULL THEN 'insert' ELSE 'update' END AS change,
+       o.ts_ms AS old_ts_ms, m.ts_ms AS new_ts_ms
+FROM merged m LEFT JOIN position_snapshot o USING (device_id)
+WHERE o.device_id IS NULL
+   OR CAST(m.latitude AS VARCHAR) IS DISTINCT FROM CAST(o.latitude AS VARCHAR)
+   OR CAST(m.longitude AS VARCHAR) IS DISTINCT FROM CAST(o.longitude AS VARCHAR)
+   OR m.ts_ms IS DISTINCT FROM o.ts_ms"""
+
 
 def _inputs(spark: SparkSession, base_dir: str):
     return read_table(spark, base_dir, "device_pings"), read_table(spark, base_dir, "position_snapshot")

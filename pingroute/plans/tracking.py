@@ -9,24 +9,50 @@ from pingroute.functions.time import utc_hour_of_ms
 from pingroute.operators import acceptance, tracks
 from pingroute.sources import read_table
 
-# Verdict of every distinct arrival, walked per device in seq order by a recursive CTE.
-# Coordinates are compared as text, which tells NaN and -0.0 apart exactly like the rule.
-VERDICTS_SQL_CTE = """
+def walk_sql(either: bool = False, restart: bool = False) -> str:
+    """SQL (DuckDB) that walks each device's arrivals in seq order and gives each its verdict.
+
+    A start row per device (rn 0) holds the saved state when ``restart`` is
+    set, else none; each later row is judged against the state carried from
+    the row before. Coordinates are compared as text, which tells NaN and -0.0
+    apart exactly like the rule.
+    """
+    same_lat = "coalesce(CAST(n.latitude AS VARCHAR) = CAST(w.s_lat AS VARCHAR), false)"
+    same_lon = "coalesce(CAST(n.longitude AS VARCHAR) = CAST(w.s_lon AS VARCHAR), false)"
+    if either:
+        cases = [("n.latitude IS NULL", "'invalid'", "'null_latitude'"),
+                 ("n.longitude IS NULL", "'invalid'", "'null_longitude'"),
+                 (f"{same_lat} AND {same_lon}", "'unmoved'", "'both'")]
+    else:
+        cases = [("n.latitude IS NULL", "'invalid'", "'null_latitude'"),
+                 (same_lat, "'unmoved'", "'latitude'"),
+                 ("n.longitude IS NULL", "'invalid'", "'null_longitude'"),
+                 (same_lon, "'unmoved'", "'longitude'")]
+    verdict = " ".join(f"WHEN {c} THEN {v}" for c, v, _ in cases)
+    detail = " ".join(f"WHEN {c} THEN {d}" for c, _, d in cases)
+    if restart:
+        source = """q AS (
+  SELECT p.* FROM p LEFT JOIN position_snapshot s USING (device_id)
+  WHERE s.last_seq IS NULL OR p.seq > s.last_seq
+), starts AS (
+  SELECT d.device_id, s.latitude AS s_lat, s.longitude AS s_lon, s.ts_ms AS s_ts, s.device_id IS NOT NULL AS has
+  FROM (SELECT DISTINCT device_id FROM q) d LEFT JOIN position_snapshot s USING (device_id)
+)"""
+    else:
+        source = """q AS (SELECT * FROM p), starts AS (
+  SELECT DISTINCT device_id, CAST(NULL AS DOUBLE) AS s_lat, CAST(NULL AS DOUBLE) AS s_lon,
+         CAST(NULL AS BIGINT) AS s_ts, false AS has FROM q
+)"""
+    return f"""
 WITH RECURSIVE p AS (
   SELECT DISTINCT seq, device_id, latitude, longitude, ts_ms FROM device_pings
-), n AS (
-  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY seq) AS rn FROM p
+), {source}, n AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY seq) AS rn FROM q
 ), walk AS (
-  SELECT device_id, rn, seq, verdict, detail, a_seq, a_ts,
-         CASE WHEN verdict = 'first' THEN seq END AS s_seq,
-         CASE WHEN verdict = 'first' THEN latitude END AS s_lat,
-         CASE WHEN verdict = 'first' THEN longitude END AS s_lon,
-         CASE WHEN verdict = 'first' THEN ts_ms END AS s_ts,
-         verdict = 'first' AS has
-  FROM (SELECT *, CASE WHEN ts_ms IS NULL THEN 'invalid' ELSE 'first' END AS verdict,
-               CASE WHEN ts_ms IS NULL THEN 'null_ts' END AS detail,
-               CAST(NULL AS BIGINT) AS a_seq, CAST(NULL AS BIGINT) AS a_ts
-        FROM n WHERE rn = 1) b
+  SELECT device_id, 0 AS rn, CAST(NULL AS BIGINT) AS seq, CAST(NULL AS VARCHAR) AS verdict,
+         CAST(NULL AS VARCHAR) AS detail, CAST(NULL AS BIGINT) AS a_seq, CAST(NULL AS BIGINT) AS a_ts,
+         CAST(NULL AS BIGINT) AS s_seq, s_lat, s_lon, s_ts, has
+  FROM starts
   UNION ALL
   SELECT device_id, rn, seq, verdict, detail, a_seq, a_ts,
          CASE WHEN verdict IN ('first', 'moved') THEN seq ELSE s_seq END,
@@ -38,29 +64,28 @@ WITH RECURSIVE p AS (
     SELECT n.device_id, n.rn, n.seq, n.latitude, n.longitude, n.ts_ms,
            w.s_seq, w.s_lat, w.s_lon, w.s_ts, w.has,
            CASE WHEN w.has THEN w.s_seq END AS a_seq, CASE WHEN w.has THEN w.s_ts END AS a_ts,
-           CASE WHEN n.ts_ms IS NULL THEN 'invalid'
-                WHEN NOT w.has THEN 'first'
-                WHEN n.ts_ms <= w.s_ts THEN 'stale'
-                WHEN n.latitude IS NULL THEN 'invalid'
-                WHEN coalesce(CAST(n.latitude AS VARCHAR) = CAST(w.s_lat AS VARCHAR), false) THEN 'unmoved'
-                WHEN n.longitude IS NULL THEN 'invalid'
-                WHEN coalesce(CAST(n.longitude AS VARCHAR) = CAST(w.s_lon AS VARCHAR), false) THEN 'unmoved'
-                ELSE 'moved' END AS verdict,
-           CASE WHEN n.ts_ms IS NULL THEN 'null_ts'
-                WHEN NOT w.has OR n.ts_ms <= w.s_ts THEN NULL
-                WHEN n.latitude IS NULL THEN 'null_latitude'
-                WHEN coalesce(CAST(n.latitude AS VARCHAR) = CAST(w.s_lat AS VARCHAR), false) THEN 'latitude'
-                WHEN n.longitude IS NULL THEN 'null_longitude'
-                WHEN coalesce(CAST(n.longitude AS VARCHAR) = CAST(w.s_lon AS VARCHAR), false) THEN 'longitude'
-                END AS detail
+           CASE WHEN n.ts_ms IS NULL THEN 'invalid' WHEN NOT w.has THEN 'first'
+                WHEN n.ts_ms <= w.s_ts THEN 'stale' {verdict} ELSE 'moved' END AS verdict,
+           CASE WHEN n.ts_ms IS NULL THEN 'null_ts' WHEN NOT w.has OR n.ts_ms <= w.s_ts THEN NULL
+                {detail} END AS detail
     FROM walk w JOIN n ON n.device_id = w.device_id AND n.rn = w.rn + 1) s
 ), verdicts AS (
   SELECT w.seq, w.device_id, p.latitude, p.longitude, p.ts_ms, w.verdict, w.detail,
          w.a_seq AS accepted_seq, w.a_ts AS accepted_ts_ms
-  FROM walk w JOIN p ON p.seq = w.seq
+  FROM walk w JOIN p ON p.seq = w.seq WHERE w.rn > 0
 )
 """
 
+
+VERDICTS_SQL_CTE = walk_sql()
+
+_ACCEPTED_ROWS = """
+SELECT seq, device_id, latitude, longitude, ts_ms FROM verdicts WHERE verdict IN ('first', 'moved')"""
+
+LIVE_UPDATES_EITHER_AXIS_SQL = walk_sql(either=True) + _ACCEPTED_ROWS
+
+LOCATION_JOB_RESTART_SQL = walk_sql(restart=True) + _ACCEPTED_ROWS
+
 CLASSIFY_PINGS_SQL = VERDICTS_SQL_CTE + "SELECT seq, device_id, verdict FROM verdicts"
 
 LIVE_UPDATES_SQL = VERDICTS_SQL_CTE + """
@@ -203,3 +228,19 @@ def accepted_rate_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     return (live_updates(spark, base_dir).groupBy("device_id", utc_hour_of_ms(F.col("ts_ms")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("updates")))
+
+
+SPEED_JUMPS_SQL = VERDICTS_SQL_CTE + """, g AS (
+  SELECT device_id, seq AS to_seq, latitude, longitude, ts_ms,
+         lag(seq) OVER w AS from_seq, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon,
+         lag(ts_ms) OVER w AS pts
+  FROM verdicts WHERE verdict IN ('first', 'moved') AND latitude IS NOT NULL AND longitude IS NOT NULL
+    AND NOT isnan(latitude) AND NOT isnan(longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180
+  WINDOW w AS (PARTITION BY device_id ORDER BY seq)
+), k AS (
+  SELECT *, 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(latitude - plat) / 2), 2)
+        + cos(radians(plat)) * cos(radians(latitude)) * pow(sin(radians(longitude - plon) / 2), 2)))) AS km
+  FROM g WHERE from_seq IS NOT NULL
+)
+SELECT device_id, from_seq, to_seq, km, km / ((ts_ms - pts) / 3600000.0) AS kmh FROM k
+WHERE km / ((ts_ms - pts) / 3600000.0) > 250"""

@@ -26,7 +26,9 @@ on the previous one, so ``lag()`` or running aggregates give wrong answers. The
 batch plan hash-partitions by device, sorts each partition by (device, seq) and
 streams the sorted rows through :func:`judge_rows` in Arrow batches, carrying
 one small state per device; memory stays constant however many pings a device
-has. Rows with equal ``seq`` are copies of one arrival and are judged once.
+has. A device with very many pings is cut into seq segments folded in parallel
+and repaired until exact (:func:`_segmented_fold`). Rows with equal ``seq`` are
+copies of one arrival and are judged once.
 The streaming plan shares :func:`judge_rows` (see ``pingroute.streaming``).
 """
 
@@ -193,15 +195,24 @@ SEGMENT_VERDICT = T.StructType(schemas.VERDICT.fields + [T.StructField(BLOCK, T.
                                                          T.StructField("_pos", T.LongType())])
 
 
+def key_by_device(pings: DataFrame, order: list[str] | None = None, keys: list[str] | None = None) -> DataFrame:
+    """Bring each device's pings together in arrival order: hash-partition by device, sort within.
+
+    ``order`` defaults to ``seq``; ``keys`` defaults to the device. An
+    explicit partition count (the configured shuffle width) keeps AQE from
+    merging a small input into one task, which would serialise the Python
+    step that usually follows.
+    """
+    keys = keys or ["device_id"]
+    width = int(pings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pings.repartition(width, *keys).sortWithinPartitions(*keys, *(order or ["seq"]))
+
+
 def _fold(rows: DataFrame, either: bool, merge_copies: bool, order_cols: list[str], segmented: bool) -> DataFrame:
-    """Hash-partition by device (and segment), sort into arrival order and run the fold."""
+    """Key by device (and segment), sort into arrival order and run the fold."""
     keys = ["device_id", BLOCK] if segmented else ["device_id"]
-    # An explicit partition count keeps AQE from folding a small input into a
-    # single Python task; on a cluster it is the configured shuffle width.
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered_rows = rows.repartition(width, *keys).sortWithinPartitions(*keys, *order_cols)
-    return ordered_rows.mapInArrow(_fold_batches(either, merge_copies, segmented),
-                                   SEGMENT_VERDICT if segmented else schemas.VERDICT)
+    return key_by_device(rows, order_cols, keys).mapInArrow(
+        _fold_batches(either, merge_copies, segmented), SEGMENT_VERDICT if segmented else schemas.VERDICT)
 
 
 def classify_pings(pings: DataFrame, moved: str = "both", start: DataFrame | None = None,

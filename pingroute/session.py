@@ -40,11 +40,13 @@ def work_dir(spark: SparkSession) -> str:
     on a cluster the setting must be present, because a machine-local folder
     would not survive the loss of an executor.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext._jsc.sc().getCheckpointDir()
-        configured = configured.get() if configured.isDefined() else None
+    context_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    context_dir = context_dir.get() if context_dir.isDefined() else None
+    configured = (spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+                  or context_dir)
     if configured:
+        if context_dir is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):

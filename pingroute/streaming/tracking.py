@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,19 +46,21 @@ def _step(either: bool, merge_copies: bool, n_order: int):
     sort_cols = [f"_o{i}" for i in range(n_order)] or ["seq"]
 
     def step(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(sort_cols, kind="mergesort")
+        chunks = list(pdfs)
+        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
         saved = state.get if state.exists else None
         last_seq = saved[6] if saved is not None else None
-        if merge_copies:
-            if last_seq is not None:
-                pdf = pdf[pdf["seq"] > last_seq]
-            pdf = pdf.drop_duplicates("seq")
-        if len(pdf) == 0:
+        seq = pdf["seq"].to_numpy()
+        idx = np.lexsort([pdf[c].to_numpy() for c in reversed(sort_cols)])
+        if merge_copies and last_seq is not None:
+            idx = idx[seq[idx] > last_seq]
+        if len(idx) == 0:
             return
-        seqs = pdf["seq"].tolist()
-        lat_s = [None if v is None or v != v else v for v in pdf["lat_s"].tolist()]
-        lon_s = [None if v is None or v != v else v for v in pdf["lon_s"].tolist()]
-        tss = [None if n else int(v) for v, n in zip(pdf["ts_v"].tolist(), pdf["ts_null"].tolist())]
+        seqs = seq[idx].tolist()
+        lat_s = [None if v is None or v != v else v for v in pdf["lat_s"].to_numpy(dtype=object)[idx].tolist()]
+        lon_s = [None if v is None or v != v else v for v in pdf["lon_s"].to_numpy(dtype=object)[idx].tolist()]
+        tss = [None if n else v for v, n in zip(pdf["ts_v"].to_numpy()[idx].tolist(),
+                                                pdf["ts_null"].to_numpy()[idx].tolist())]
         lat_bits, lon_bits = text_double_bits(lat_s), text_double_bits(lon_s)
         device = key[0]
 

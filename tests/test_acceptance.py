@@ -230,3 +230,16 @@ def test_segmented_fold_follows_a_given_arrival_order(spark):
     for size in (None, 40):
         got = acceptance.classify_pings(df, order=["arrived"], rows_per_segment=size).collect()
         assert {r.seq: r.verdict for r in got} == expected
+
+
+def test_segmented_fold_resolves_a_cascade_through_the_tail(spark):
+    # Made-up clocks: a spike in the middle of every 50 rows outruns the start of the next
+    # 50, so each segment's entry is only known once the one before is re-folded.
+    rows = []
+    for i in range(600):
+        ts = i + 60 if i % 50 == 25 else i
+        rows.append((i, "cascade", float(i % 7), float(i % 11), ts))
+    expected = brute_force(rows)
+    got = acceptance.classify_pings(_pings(spark, rows), rows_per_segment=50).collect()
+    assert {r.seq: r.verdict for r in got} == expected
+    assert len(got) == len(rows)

@@ -169,3 +169,8 @@ DEVICE_ID_VARIANTS_SQL = """
 SELECT norm_id, count(DISTINCT device_id) AS variants, count(DISTINCT seq) AS pings
 FROM (SELECT seq, device_id, lower(regexp_replace(device_id, '^\\s+|\\s+$', '', 'g')) AS norm_id FROM device_pings)
 GROUP BY norm_id HAVING count(DISTINCT device_id) >= 2"""
+
+
+def write_deduped_archive(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Write the archive without reloaded rows and producer retries as a new table."""
+    dedupe_readings(spark, base_dir).write.mode("errorifexists").parquet(path)

@@ -131,3 +131,17 @@ RELAY_FEED_SQL = _UPDATES_AND_CHANNELS + """
 SELECT device_id, seq, 'data:' || replace(to_json(struct_pack(deviceId := device_id, latitude := latitude,
        longitude := longitude, "timestamp" := ts_ms))::VARCHAR, ':NaN,', ':"NaN",') || chr(10) || chr(10) AS frame
 FROM delivered"""
+
+
+def write_relay_feed(spark: SparkSession, base_dir: str, path: str, device_ids: list[str] | None = None) -> None:
+    """Write the feeds as one table, clustered by device and ordered by seq within each file.
+
+    Any number of viewers can read it; a viewer filters its device and orders by ``seq``.
+    """
+    feed = relay_feed(spark, base_dir, device_ids)
+    feed.repartition("device_id").sortWithinPartitions("device_id", "seq").write.mode("errorifexists").parquet(path)
+
+
+def write_subscription_quarantine(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Write the quarantined subscription events to their own table."""
+    subscription_quarantine(spark, base_dir).write.mode("errorifexists").parquet(path)

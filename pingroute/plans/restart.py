@@ -56,3 +56,13 @@ def position_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Devices inserted or moved by the snapshot merge."""
     pings, saved = _inputs(spark, base_dir)
     return snapshot.changes(saved, snapshot.merge(saved, snapshot.resume(pings, saved), pings))
+
+
+def save_merged_snapshot(spark: SparkSession, base_dir: str, root: str) -> str:
+    """Merge newly applied pings into the saved positions and publish the result as a new version.
+
+    Readers of ``root`` keep seeing the previous version until the new one is
+    completely written (see :func:`pingroute.operators.snapshot.save_snapshot`).
+    Returns the new version's folder.
+    """
+    return snapshot.save_snapshot(spark, merge_position_snapshot(spark, base_dir), root)

@@ -29,3 +29,23 @@ def test_saved_snapshot_is_replaced_atomically(spark, scratch):
     assert snapshot.read_snapshot(spark, root).count() == 1
     snapshot.save_snapshot(spark, second, root)
     assert snapshot.read_snapshot(spark, root).count() == 2
+
+
+def test_written_tables_round_trip(spark, scratch):
+    from pingroute.plans import archive, channels, restart
+    from tests.conftest import data_dir
+    from tests.helpers import spark_rows
+    base = data_dir("sf0.001")
+    feed_path, quarantine_path, deduped_path = (os.path.join(scratch, n) for n in ("feed", "quarantine", "deduped"))
+    channels.write_relay_feed(spark, base, feed_path)
+    assert spark_rows(spark.read.parquet(feed_path)) == spark_rows(channels.relay_feed(spark, base))
+    channels.write_subscription_quarantine(spark, base, quarantine_path)
+    assert spark_rows(spark.read.parquet(quarantine_path)) == spark_rows(channels.subscription_quarantine(spark, base))
+    archive.write_deduped_archive(spark, base, deduped_path)
+    assert spark_rows(spark.read.parquet(deduped_path)) == spark_rows(archive.dedupe_readings(spark, base))
+    from pingroute.operators import archive as archive_ops
+    again = archive_ops.dedupe_readings(spark.read.parquet(deduped_path))
+    assert spark_rows(again) == spark_rows(spark.read.parquet(deduped_path))
+    root = os.path.join(scratch, "positions")
+    restart.save_merged_snapshot(spark, base, root)
+    assert spark_rows(snapshot.read_snapshot(spark, root)) == spark_rows(restart.merge_position_snapshot(spark, base))

@@ -66,6 +66,11 @@ def _running(rows: DataFrame, keys: list[str], order: list[str], stretch: Column
             .drop("_stretch", "_at", "_before", *[f"_{k}" for k in keys]))
 
 
+def _small(sources: DataFrame, most: int = 10_000) -> DataFrame:
+    """``sources``, to be sent to all tasks if it has at most ``most`` rows; a large source then needs no shuffle."""
+    return F.broadcast(sources) if sources.count() <= most else sources
+
+
 def plan_mix(sized: DataFrame, doc_id: str = "doc_id", source: str = "source", size: str = "size",
              weights: tuple[float, ...] = WEIGHTS, repeats: int = REPEATS, seed: int = 1) -> DataFrame:
     """``sized`` with ``source_size``, ``target`` and ``copies``, how often the mix takes each row (0 to ``repeats``).
@@ -77,7 +82,7 @@ def plan_mix(sized: DataFrame, doc_id: str = "doc_id", source: str = "source", s
     """
     rows = settled(sized.withColumn("_hash", F.xxhash64(F.lit(seed), doc_id))
                    .withColumn("_tie", F.xxhash64(F.lit(seed), *sized.columns)))
-    goals = settled(targets(rows, source, size, weights, repeats))
+    goals = _small(settled(targets(rows, source, size, weights, repeats)))
     slot = F.shiftright("_hash", 52)  # 4096 even ranges of the hash
     queue = _running(rows.select(F.col(source).alias("q"), F.col(size).alias("n"), *_ORDER), ["q"], _ORDER, slot, "n")
     queue = queue.join(goals, F.col("q").eqNullSafe(F.col("_source")))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingroute.llm import credentials, mixing, personal_data, quality
+from pingroute.llm import credentials, jaccard, mixing, personal_data, pieces, quality, token_files, vectors, warc
 from pingroute.llm.text import word_count
+from pingroute.session import fresh_dir
 from pingroute.sources.tables import read_table
 
 
@@ -18,6 +21,23 @@ def _count(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
+def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archives all pages and reads the records back: digest, length, and response or revisit."""
+    root = fresh_dir(spark, "archive")
+    warc.write_archive(read_table(spark, base_dir, "pages"), root, "page_id", "url", "html")
+    return warc.read_archive(spark, root).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), "verified")
+
+
+def token_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokenises all documents into files and reads them back: place, length and checksum of each document's ids."""
+    path = fresh_dir(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_tokens(read_table(spark, base_dir, "documents"), path, tokenizer, end_id=1)
+    return token_files.read_tokens(spark, path)
+
+
 def secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of the fixed formats, and all spans."""
     found = F.col("found")
@@ -28,6 +48,22 @@ def secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:
         credentials.list_spans(found).alias("spans"))
 
 
+def text_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subword pieces of every document, and the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode(read_table(spark, base_dir, "documents"), model)
+
+
+def near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings with equal labels."""
+    return vectors.link_near(read_table(spark, base_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are at least 85 % alike."""
+    return jaccard.join_similar(read_table(spark, base_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """The words each document gives to a mix of all sources at their target weights."""
     docs = read_table(spark, base_dir, "documents")

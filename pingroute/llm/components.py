@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +33,16 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         edges = settled(small.union(root).distinct())
     roots = edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(roots)
+
+
+def local_hubs(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each row the smallest id it is connected with by the pairs (a, b)."""
+    hub = ids.copy()
+    while True:
+        low = np.minimum(hub[a], hub[b])
+        new = hub.copy()
+        np.minimum.at(new, a, low)
+        np.minimum.at(new, b, low)
+        if (new == hub).all():
+            return hub
+        hub = new

@@ -1,10 +1,12 @@
 """Documents joined by the Jaccard similarity of their word shingles, through prefixes of token combinations.
 
 A document's tokens are the hashes of its shingles, and its prefix holds the
-smallest of them. Similar documents have nearly the same prefix. Tokens that few
-documents share index a document on their own; tokens that many share do so in
-combinations of two, for which the prefix is extended by one token. Documents
-that meet under a key are verified on their whole sets.
+smallest of them, a random choice that is the same for all documents. A document
+goes on only if enough of its prefix occurs elsewhere. Its first tokens index it:
+those that few documents share on their own, those that many share in
+combinations of two, for which more tokens are needed. Documents that meet under
+a key are verified on their whole sets. The lengths are set so that a pair at the
+threshold is missed with a chance of one in a thousand million.
 """
 
 from __future__ import annotations
@@ -18,19 +20,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pingroute.llm.components import components
+from pingroute.llm.components import components, local_hubs
 from pingroute.llm.text import settled
 from pingroute.llm.token_files import text_slices
 from pingroute.llm.word_hashes import hash_runs, hash_words, mix
 
 #: Tokens in a prefix. Sets with fewer are held whole.
-PREFIX = 32
+PREFIX = 64
 #: Chance that a pair at the threshold shares too few prefix tokens to be found.
 LOSS = 1e-9
 #: Tokens in the prefixes of more different sets than this are indexed in combinations.
 RARE = 100
 #: Rounds in which each key's documents meet one of them, before all that are still apart meet each other.
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
+#: Documents on each side of a comparison of whole sets in one task.
+PART_ROWS = 256
 
 
 def shared_tokens(percent: int, prefix: int = PREFIX, loss: float = LOSS) -> int:
@@ -43,6 +47,14 @@ def shared_tokens(percent: int, prefix: int = PREFIX, loss: float = LOSS) -> int
         count += 1
 
 
+def indexed_tokens(percent: int, loss: float = LOSS) -> int:
+    """Tokens to index so that a pair at the threshold has two in common among them, but for a chance of ``loss``."""
+    p, count = percent / 100, 2
+    while (1 - p) ** count + count * p * (1 - p) ** (count - 1) > loss:
+        count += 1
+    return count
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of all texts, end to end, and their bounds; a shorter text is one shingle."""
     words, bounds = hash_words(texts, lower=True)
@@ -92,14 +104,13 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
 
 def _keys(sets: DataFrame, percent: int) -> DataFrame:
     """(key, id) of every set that shares enough prefix tokens with others to have a partner."""
-    tokens = sets.select("id", "n", F.explode("prefix").alias("token"))
+    tokens = sets.select("id", "n", F.posexplode("prefix").alias("place", "token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    least = F.least(F.lit(shared_tokens(percent)), F.ceil(F.col("n") * percent / 100)).cast("int")
-    lists = (tokens.join(shared, "token").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token")))
-                                                                 .alias("r"))
-             .withColumn("least", least).where(F.size("r") >= F.col("least"))
-             .withColumn("r", F.slice("r", 1, F.size("r") - F.col("least") + 2)))
-    rare = F.transform(F.filter("r", lambda t: (t["df"] <= RARE) | (F.col("least") == 1)), lambda t: t["token"])
+    least = F.least(F.lit(shared_tokens(percent)), F.ceil(F.col("n") * percent / 100))
+    first = F.when(F.col("place") < indexed_tokens(percent), F.struct("place", "token", "df"))
+    lists = (tokens.join(shared, "token").groupBy("id", "n").agg(
+        F.count("*").alias("shared"), F.sort_array(F.collect_list(first)).alias("r")).where(F.col("shared") >= least))
+    rare = F.transform(F.filter("r", lambda t: t["df"] <= RARE), lambda t: t["token"])
     often = F.transform(F.filter("r", lambda t: t["df"] > RARE), lambda t: t["token"])
     pairs = F.flatten(F.transform(often, lambda a, i: F.transform(
         F.slice(often, i + 2, F.size(often)), lambda b: F.xxhash64(a, b))))
@@ -119,6 +130,60 @@ def _verified(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: i
     return both(likely, sets, "tokens").where(100 * F.col("common") >= percent * union).select("a", "b")
 
 
+def _common(x: pa.Array, y: pa.Array) -> np.ndarray:
+    """Sizes of the intersections of all lists of ``x`` with all of ``y``."""
+    values = [side.flatten().to_numpy() for side in (x, y)]
+    owners = [np.repeat(np.arange(len(side)), side.value_lengths().to_numpy()) for side in (x, y)]
+    shared = np.intersect1d(*values)
+    common = np.zeros((len(x), len(y)), np.float32)
+    places = [np.searchsorted(shared, v) for v in values]
+    places = [np.where((p < len(shared)) & (shared[np.minimum(p, len(shared) - 1)] == v), p, -1) if len(shared) else
+              np.full(len(v), -1) for p, v in zip(places, values)]
+    for start in range(0, len(shared), 4096):
+        held = []
+        for side, place, owner in zip((x, y), places, owners):
+            chosen = (place >= start) & (place < start + 4096)
+            held.append(np.zeros((len(side), min(4096, len(shared) - start)), np.float32))
+            held[-1][owner[chosen], place[chosen] - start] = 1
+        common += held[0] @ held[1].T
+    return common
+
+
+def _met(open_keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links among all documents that share a key with one another, directly or through others.
+
+    Such a family is cut into parts of about :data:`PART_ROWS` documents, and
+    every two parts are compared in a task of their own; only the links leave it.
+    """
+    families = components(open_keys.select(F.col("hub.id").alias("a"), F.col("id").alias("b")))
+    parts = families.groupBy("component").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
+    rows = (families.join(parts, "component").join(sets, "id").withColumnRenamed("component", "family")
+            .withColumn("part", F.pmod(F.xxhash64("id"), "parts")))
+    low = F.sequence(F.lit(0).cast("bigint"), F.col("part"))
+    high = F.sequence(F.col("part"), F.col("parts") - 1)
+    both = rows.select("family", F.explode(high).alias("q"), F.col("part").alias("p"), "id", "tokens",
+                       F.lit(False).alias("second")).select("family", "p", "q", "id", "tokens", "second").union(
+        rows.select("family", F.explode(low).alias("p"), F.col("part").alias("q"), "id", "tokens",
+                    F.lit(True).alias("second")).where("p < q"))
+
+    def compared(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        second, ids = rows.column("second").to_numpy(), rows.column("id").to_numpy()
+        tokens = rows.column("tokens").combine_chunks()
+        one, two = np.flatnonzero(~second), np.flatnonzero(second)
+        if rows.num_rows and rows.column("p")[0] == rows.column("q")[0]:
+            two = one
+        sizes = tokens.value_lengths().to_numpy().astype(np.int64)
+        common = _common(tokens.take(pa.array(one)), tokens.take(pa.array(two))).astype(np.int64)
+        a, b = np.nonzero(100 * common >= percent * (sizes[one][:, None] + sizes[two][None, :] - common))
+        hubs = local_hubs(one[a], two[b], ids)
+        linked = np.flatnonzero(hubs != ids)
+        return pa.table({"a": pa.array(hubs[linked]), "b": pa.array(ids[linked])})
+
+    kind = sets.schema["id"].dataType.simpleString()
+    return both.groupBy("family", "p", "q").applyInArrow(compared, f"a {kind}, b {kind}")
+
+
 def join_similar(docs: DataFrame, width: int = 4, percent: int = 85, doc_id: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -152,12 +217,11 @@ def join_similar(docs: DataFrame, width: int = 4, percent: int = 85, doc_id: str
             break
         if turn < HUB_ROUNDS:
             pairs = open_keys.where("component != hub.component").select(F.col("hub.id").alias("a"), F.col("id").alias("b"))
+            links.append(settled(_verified(pairs.distinct(), prefixes, sets, percent)))
             # The hub has met all others of its key.
             keys = open_keys.where("id != hub.id").select("id", "key")
         else:
-            other = open_keys.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-            pairs = open_keys.join(other, "key").where("id < b and component != other").select(F.col("id").alias("a"), "b")
-        links.append(settled(_verified(pairs.distinct(), prefixes, sets, percent)))
+            links.append(settled(_met(open_keys, sets, percent)))
         groups = settled(components(reduce(DataFrame.union, links)))
     classes = classes.select(*[F.col(c).alias(f"_{c}") for c in digest], F.col("id").alias("_id"))
     same: Column = reduce(lambda x, y: x & y, [F.col(c) == F.col(f"_{c}") for c in digest])
@@ -168,3 +232,13 @@ def join_similar(docs: DataFrame, width: int = 4, percent: int = 85, doc_id: str
         result = result.withColumn("component", F.col("_id"))
     return result.select(F.col("id").alias(doc_id), F.col("n").alias("n_shingles"),
                          F.coalesce("component", "_id", "id").alias("component_id"))
+
+
+def keep_one(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of similar documents, that with the smallest id; columns unchanged.
+
+    Rows without an id can't be told apart and all stay.
+    """
+    groups = join_similar(docs, width, percent, doc_id, text)
+    first = groups.where(F.col(doc_id) == F.col("component_id")).select(doc_id).distinct()
+    return docs.join(first, doc_id, "left_semi").dropDuplicates([doc_id]).union(docs.where(F.col(doc_id).isNull()))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingroute.llm import credentials, jaccard, mixing, personal_data, pieces, quality, token_files, vectors, warc
+from pingroute.llm import credentials, jaccard, mixing, personal_data, pieces, quality, repeats, token_files, vectors, warc
 from pingroute.llm.text import word_count
 from pingroute.session import fresh_dir
 from pingroute.sources.tables import read_table
@@ -30,6 +30,12 @@ def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("refers_to").cast("long").alias("refers_to"), "verified")
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document that belong to a passage of 20 words seen earlier, and a digest of the others."""
+    found = repeats.drop_repeats(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", _digest(F.col("kept")).alias("kept_sha256"))
+
+
 def token_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokenises all documents into files and reads them back: place, length and checksum of each document's ids."""
     path = fresh_dir(spark, "tokens")

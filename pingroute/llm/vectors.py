@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingroute.llm.components import components
+from pingroute.llm.components import components, local_hubs
 from pingroute.llm.text import settled
 
 LINES = 20
@@ -73,19 +73,6 @@ def _close_pairs(x: np.ndarray, y: np.ndarray, least: float, same: bool) -> tupl
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def _hubs(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each row the smallest id it is connected with by the pairs (a, b)."""
-    hub = ids.copy()
-    while True:
-        low = np.minimum(hub[a], hub[b])
-        new = hub.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        if (new == hub).all():
-            return hub
-        hub = new
-
-
 def link_near(vectors: DataFrame, least: float = 0.98, vec_id: str = "vec_id", label: str = "label",
               embedding: str = "embedding") -> DataFrame:
     """One row per row of ``vectors``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
@@ -162,7 +149,7 @@ def _compare(cells: DataFrame, least: float, id_type: str) -> DataFrame:
         a, b = one[a], (one if alone else two)[b]
         n = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
         linked = np.flatnonzero(n)
-        return pa.table({"hub": pa.array(ids[linked]), "linked": pa.array(_hubs(a, b, ids)[linked]),
+        return pa.table({"hub": pa.array(ids[linked]), "linked": pa.array(local_hubs(a, b, ids)[linked]),
                          "n": pa.array(n[linked].astype(np.int64))})
 
     return first.union(second).groupBy(*meeting).applyInArrow(compared, f"hub {id_type}, linked {id_type}, n bigint")

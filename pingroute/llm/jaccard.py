@@ -32,7 +32,7 @@ LOSS = 1e-9
 #: Tokens in the prefixes of more different sets than this are indexed in combinations.
 RARE = 100
 #: Rounds in which each key's documents meet one of them, before all that are still apart meet each other.
-HUB_ROUNDS = 2
+HUB_ROUNDS = 1
 #: Documents on each side of a comparison of whole sets in one task.
 PART_ROWS = 256
 

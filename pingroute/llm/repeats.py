@@ -23,8 +23,6 @@ from pingroute.llm.word_hashes import hash_runs, hash_words
 PERIOD = 13
 #: All differences modulo the period occur between two of these.
 COVER = (0, 1, 3, 9)
-#: Texts, and hashes, are dealt into this many groups for each shuffle partition.
-GROUPS = 4
 
 _OFFER = ("bucket int, hashes array<bigint>, ids array<bigint>, rows array<bigint>, places array<int>,"
           " known_rows array<bigint>, known_places array<int>")
@@ -111,7 +109,8 @@ def drop_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", text
     if window < PERIOD + 1:
         raise ValueError(f"window must have more than {PERIOD} words")
     short = window - PERIOD + 1
-    groups = GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Texts and hashes are both dealt into as many groups as there are shuffle partitions.
+    groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     body = F.coalesce(F.col(text), F.lit(""))
     row = F.xxhash64(F.col(doc_id), body).bitwiseAND(F.lit((1 << 62) - 1))
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), body.alias("text"), row.alias("row"))
@@ -128,7 +127,7 @@ def drop_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", text
             place = np.arange(len(words)) - bounds[:-1][owner]
             at = np.flatnonzero(np.isin(place % PERIOD, COVER) & (np.arange(len(words)) + short <= bounds[1:][owner]))
             rows = batch.column("row").to_numpy()
-            yield from _offer(hash_runs(words, at, short), ids_of(batch)[owner[at]], rows[owner[at]],
+            yield from _offer(hash_runs(words, at, short), np.zeros(len(at), np.int64), rows[owner[at]],
                               place[at].astype(np.int32), groups, True).to_batches()
 
     def windows(texts: pa.Table, replies: pa.Table) -> pa.Table:

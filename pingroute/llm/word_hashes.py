@@ -7,6 +7,7 @@ import pyarrow as pa
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_BYTES = 2 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -46,6 +47,10 @@ def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
     if not len(texts):
         return np.empty(0, np.uint64), np.zeros(1, np.int64)
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
+    if len(texts) > 1 and offsets[-1] - offsets[0] > _BYTES:  # the steps below take many times the texts' memory
+        half = len(texts) // 2
+        (one, first), (two, second) = hash_words(texts[:half], lower), hash_words(texts[half:], lower)
+        return np.concatenate([one, two]), np.concatenate([first[:-1], second + first[-1]])
     first, size = offsets[0], int(offsets[-1] - offsets[0])
     data = np.frombuffer(texts.buffers()[2], np.uint8, size, first) if size else np.empty(0, np.uint8)
     offsets = offsets - first

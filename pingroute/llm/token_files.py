@@ -18,6 +18,9 @@ from pingroute.llm.wavelet import WaveletMatrix
 #: A shard is closed once it holds this many ids; its last document always fits in.
 SHARD_IDS = 1 << 22
 _TEXT_BYTES = 8 << 20
+#: Different words whose ids a Python worker remembers from task to task.
+REMEMBERED = 500_000
+_known: dict[str, dict[str, list[int]]] = {}
 
 _SHARD = ("part int, shard int, doc_ids array<bigint>, ends array<bigint>, n_ids bigint, zeros array<bigint>,"
           " planes binary")
@@ -43,12 +46,18 @@ def word_encoder(tokenizer_file: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    known = _known.setdefault(tokenizer_file, {})
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         offsets = split.offsets.to_numpy()
         coded = split.values.slice(offsets[0], offsets[-1] - offsets[0]).dictionary_encode()
-        ids = [e.ids for e in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
+        words = coded.dictionary.to_pylist()
+        new = [w for w in words if w not in known]
+        fresh = dict(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        ids = [known[w] if w in known else fresh[w] for w in words]
+        if len(known) < REMEMBERED:
+            known.update(fresh)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter((i for word in ids for i in word), np.uint32, int(sizes.sum()))
         word = coded.indices.to_numpy(zero_copy_only=False)

@@ -57,12 +57,13 @@ def with_channel(updates: DataFrame, channels: DataFrame, rows_per_block: int =
     ups = updates.select("*", F.lit(0).alias("_kind"), F.lit(None).cast("struct<o:bigint,c:bigint>").alias("_ch"))
     opens = channels.select(
         "device_id", F.col("open_seq").alias("seq"), F.lit(1).alias("_kind"),
-        F.struct(F.col("open_seq").alias("o"), F.col("close_seq").alias("c")).alias("_ch"))
+        # A channel that is still open outlasts any that closed again at the seq it opened at.
+        F.struct(F.col("open_seq").alias("o"), F.coalesce("close_seq", F.lit(2**63 - 1)).alias("c")).alias("_ch"))
     merged = ups.unionByName(opens, allowMissingColumns=True)
     merged = ordered.prefix_within(merged, ["device_id"], ["seq", "_kind", "_ch"], F.col("_ch"), "_latest",
                                    "max", False, rows_per_block)
     latest = F.col("_latest")
-    delivered = latest.isNotNull() & (latest["c"].isNull() | (F.col("seq") <= latest["c"]))
+    delivered = latest.isNotNull() & (F.col("seq") <= latest["c"])
     return (merged.where(F.col("_kind") == 0)
             .withColumn("delivered", F.coalesce(delivered, F.lit(False)))
             .drop("_kind", "_ch", "_latest"))

@@ -75,10 +75,11 @@ def save_snapshot(spark: SparkSession, snapshot: DataFrame, root: str) -> str:
     out.write(bytearray(version.encode("utf-8")))
     out.close()
     target = jvm.org.apache.hadoop.fs.Path(root, CURRENT_POINTER)
-    if not fs.rename(staged, target):
-        fs.delete(target, False)
-        if not fs.rename(staged, target):
-            raise OSError(f"could not publish snapshot version {version}")
+    overwrite = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
+    options[0] = overwrite
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
+    files.rename(fs.makeQualified(staged), fs.makeQualified(target), options)
     return os.path.join(root, version)
 
 

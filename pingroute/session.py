@@ -40,21 +40,15 @@ def work_dir(spark: SparkSession) -> str:
     on a cluster the setting must be present, because a machine-local folder
     would not survive the loss of an executor.
     """
-    context_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    context_dir = context_dir.get() if context_dir.isDefined() else None
-    configured = (spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-                  or context_dir)
-    if configured:
-        if context_dir is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get().rstrip("/")
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or context.getConf().get(CHECKPOINT_CONF, None)
+    if not configured and not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running on a cluster")
-    folder = tempfile.mkdtemp(prefix="pingroute-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pingroute-"))
+    return context._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

@@ -1,50 +1,27 @@
 """Per-minute ping and device counts by device clock, kept up to date as pings stream in.
 
-Late pings update their minute; nothing is dropped, so there is no watermark.
-The stream arrives in ascending ``seq``, so a copy of an arrival is any row at
-or below the last ``seq`` already seen for its device: the only state is one
-number per device. Each micro-batch emits, per device, how many new arrivals
-fell into each minute, and appends those increments (tagged with the batch id)
-to a log table; :func:`minute_counts` sums the log into per-minute totals.
+Late pings update their minute, in whatever order they arrive; nothing is
+dropped, so there is no watermark. Rows with equal ``seq`` are copies of one
+arrival, and the state holds every ``seq`` counted so far, spread evenly over
+its partitions. Each micro-batch appends the new arrivals of every device and
+minute (tagged with the batch id) to a log table; :func:`minute_counts` sums the
+log into per-minute totals.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-STATE_SCHEMA = "last_seq long"
-INCREMENTS = "device_id string, minute long, pings long"
 MS_PER_MINUTE = 60_000
 
 
-def _new_arrivals(key, pdfs, state):
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    last = state.get[0] if state.exists else None
-    if last is not None:
-        pdf = pdf[pdf["seq"] > last]
-    pdf = pdf.drop_duplicates("seq")
-    if len(pdf) == 0:
-        return
-    state.update((int(pdf["seq"].max()),))
-    clocked = pdf[~pdf["ts_null"].astype(bool)]
-    if len(clocked) == 0:
-        return
-    minutes = clocked["ts_v"].astype("int64") // MS_PER_MINUTE
-    counts = minutes.value_counts()
-    yield pd.DataFrame({"device_id": key[0], "minute": counts.index.astype("int64"),
-                        "pings": counts.to_numpy(dtype="int64")})
-
-
-def minute_increments(pings: DataFrame) -> DataFrame:
-    """Stream of (device, minute of device clock, new arrivals) increments, copies skipped."""
-    prepared = pings.select("device_id", "seq", F.coalesce(F.col("ts_ms"), F.lit(0)).alias("ts_v"),
-                            F.col("ts_ms").isNull().alias("ts_null"))
-    return prepared.groupBy("device_id").applyInPandasWithState(
-        _new_arrivals, INCREMENTS, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def new_arrivals(pings: DataFrame) -> DataFrame:
+    """Stream of (device, minute of device clock), one row per new arrival with a clock."""
+    minute = F.expr(f"ts_ms div {MS_PER_MINUTE} - if(ts_ms % {MS_PER_MINUTE} < 0, 1, 0)")
+    return (pings.dropDuplicates(["seq"]).where(F.col("ts_ms").isNotNull())
+            .select("device_id", minute.alias("minute")))
 
 
 def start_minute_counts(pings: DataFrame, log_path: str, checkpoint: str,
@@ -55,9 +32,10 @@ def start_minute_counts(pings: DataFrame, log_path: str, checkpoint: str,
     id, so :func:`minute_counts` counts each batch id once.
     """
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_path)
+        increments = batch.groupBy("device_id", "minute").agg(F.count("*").alias("pings"))
+        increments.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_path)
 
-    writer = (minute_increments(pings).writeStream.outputMode("append")
+    writer = (new_arrivals(pings).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(append_changes))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -14,10 +14,6 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="pingroute-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="pingroute-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

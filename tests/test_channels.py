@@ -60,3 +60,10 @@ def test_feed_frames(spark):
     chans = spark.createDataFrame([("a", 10, None)], "device_id string, open_seq long, close_seq long")
     feed = channels.device_feed(channels.gate_by_channel(_updates(spark), chans), ["a"]).collect()
     assert [r.frame for r in feed] == ['data:{"deviceId":"a","latitude":10.0,"longitude":20.0,"timestamp":600}\n\n']
+
+
+def test_channel_reopened_at_the_seq_it_closed_delivers(spark):
+    updates = spark.createDataFrame([("d", 6), ("d", 9)], "device_id string, seq bigint")
+    reopened = spark.createDataFrame([("d", 5, 5), ("d", 5, None)], "device_id string, open_seq bigint, close_seq bigint")
+    delivered = channels.with_channel(updates, reopened).where("delivered")
+    assert sorted(r.seq for r in delivered.collect()) == [6, 9]

@@ -9,7 +9,8 @@ added along a path and the least taken where paths meet.
 For a merge-based (BPE) model costs alone don't give the merges' result. There a
 state also remembers the last piece, and an arc may follow only if merging both
 pieces' characters gives these two pieces again. Exactly one path satisfies that,
-the merges' own result.
+the merges' own result, so it is the cheapest whatever the costs, and a search in
+depth that never enters a state twice finds it without visiting all others.
 """
 
 from __future__ import annotations
@@ -49,6 +50,10 @@ class Transducer(dict):
             self.written[i] = self.names[i].replace(MARK, " ").encode()
         for value, i in self.bytes.items():
             self.written[i] = bytes([value])
+        # The longest piece by its first two characters.
+        self.reach: dict[str, int] = {}
+        for name in self.ids:
+            self.reach[name[:2]] = max(len(name), self.reach.get(name[:2], 1))
         # Scores of merge-based models are ranks, those of the other kind log-probabilities.
         self.merges = all(float(c).is_integer() for c in self.cost.values())
         # No piece holds a mark after another character, so a text may be cut before its marks.
@@ -76,26 +81,42 @@ class Transducer(dict):
         fits = self._fits[last, piece] = self._merged(last + piece) == [last, piece]
         return fits
 
+    def _only_path(self, text: str) -> list[str]:
+        """The one path whose neighbours all fit, for merge-based models: long pieces first, dead ends never again."""
+        costs, fits, reach = self.cost, self._fits, self.reach
+        pieces: list[str] = []
+        closed: set[int] = set()
+        at, last, end = 0, "", min(len(text), reach.get(text[:2], 1))
+        while at < len(text):
+            while end > at:
+                piece = text[at:end]
+                if (piece in costs or end == at + 1) and end not in closed:
+                    if not last or (fits[last, piece] if (last, piece) in fits else self._follows(last, piece)):
+                        break
+                end -= 1
+            if end > at:
+                pieces.append(piece)
+                at, last = end, piece
+                end = min(len(text), at + reach.get(text[at:at + 2], 1))
+            else:
+                closed.add(at)
+                end = at - 1
+                at -= len(pieces.pop())
+                last = pieces[-1] if pieces else ""
+        return pieces
+
     def path(self, text: str) -> list[str]:
         """The cheapest path's pieces; characters that no piece covers stand alone."""
-        costs, longest, fits = self.cost, self.longest, self._fits
-        best: list[tuple[float, int, str] | None] = [(0.0, 0, "")] + [None] * len(text)
+        if self.merges:
+            return self._only_path(text)
+        best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(text) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                piece = text[start:end]
-                if piece not in costs and end - start > 1 or (before := best[start]) is None:
-                    continue
-                total = before[0] + costs.get(piece, _UNKNOWN)
-                if self.merges:
-                    last = before[2]
-                    if not last or (fits[last, piece] if (last, piece) in fits else self._follows(last, piece)):
-                        best[end] = (total, start, piece)
-                        break
-                elif best[end] is None or total < best[end][0]:
-                    best[end] = (total, start, piece)
+            best.append(min((best[start][0] + self.cost.get(text[start:end], _UNKNOWN), start)
+                            for start in range(max(0, end - self.longest), end)
+                            if start == end - 1 or text[start:end] in self.cost))
         pieces, at = [], len(text)
         while at:
-            pieces.append(best[at][2])
+            pieces.append(text[best[at][1]:at])
             at = best[at][1]
         return pieces[::-1]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,10 @@ from pingroute.llm.wavelet import WaveletMatrix
 SHARD_IDS = 1 << 22
 _TEXT_BYTES = 8 << 20
 #: Different words whose ids a Python worker remembers from task to task.
-REMEMBERED = 500_000
-_known: dict[str, dict[str, list[int]]] = {}
+REMEMBERED = 1_000_000
+#: Words given to the tokenizer at once; its results take far more memory than the ids.
+_WORDS = 1000
+_known: dict[str, dict[str, bytes]] = {}
 
 _SHARD = ("part int, shard int, doc_ids array<bigint>, ends array<bigint>, n_ids bigint, zeros array<bigint>,"
           " planes binary")
@@ -52,14 +55,18 @@ def word_encoder(tokenizer_file: str):
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         offsets = split.offsets.to_numpy()
         coded = split.values.slice(offsets[0], offsets[-1] - offsets[0]).dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in words if w not in known]
-        fresh = dict(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        fresh: dict[str, bytes] = {}
+        for start in range(0, len(new), _WORDS):
+            some = new[start:start + _WORDS]
+            found = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            fresh.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, found))
         ids = [known[w] if w in known else fresh[w] for w in words]
         if len(known) < REMEMBERED:
             known.update(fresh)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.uint32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         word = coded.indices.to_numpy(zero_copy_only=False)
         ends = np.concatenate([[0], np.cumsum(sizes[word])])
         places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], sizes[word])

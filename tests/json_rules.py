@@ -13,6 +13,15 @@ class _Bad(Exception):
     pass
 
 
+class _Fraction(Decimal):
+    """A number with a fraction or exponent that remembers its text."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def _reject_constant(name):
     raise ValueError(name)
 
@@ -24,7 +33,7 @@ def parse_object(text):
     stripped = text.lstrip(" \t\r\n")
     if not stripped.startswith("{"):
         return None
-    decoder = json.JSONDecoder(parse_float=Decimal, parse_int=int, parse_constant=_reject_constant,
+    decoder = json.JSONDecoder(parse_float=_Fraction, parse_int=int, parse_constant=_reject_constant,
                                object_pairs_hook=dict)
     try:
         value, _ = decoder.raw_decode(stripped)
@@ -79,6 +88,8 @@ def _to_text(v):
         return v
     if isinstance(v, int) and not isinstance(v, bool):
         return str(v)
+    if isinstance(v, _Fraction):
+        return v.text
     raise _Bad
 
 

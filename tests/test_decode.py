@@ -34,6 +34,9 @@ CASES = [
     (b'{"latitude":null}', (None, None, None, None, None)),
     (b'{}', (None, None, None, None, None)),
     (b'{"deviceId":7}', ("7", None, None, None, None)),
+    (b'{"deviceId":7.0}', ("7.0", None, None, None, None)),
+    (b'{"deviceId": 1.50, "latitude":-0.0,"longitude":0.0}', ("1.50", -0.0, 0.0, None, None)),
+    (b'{"deviceId":1e3,"latitude":-0} {"deviceId":1000}', ("1e3", 0.0, None, None, None)),
     (b'{"deviceId":"a","latitude":1.0,"latitude":2.0}', ("a", 2.0, None, None, None)),
     (b'{"deviceId":"a"}  trailing', ("a", None, None, None, None)),
     (b' {"deviceId":"a"}', ("a", None, None, None, None)),
@@ -42,8 +45,8 @@ CASES = [
 
 
 def _same(a, b):
-    if isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b):
-        return True
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isnan(a) and math.isnan(b) or a == b and math.copysign(1, a) == math.copysign(1, b)
     return a == b
 
 

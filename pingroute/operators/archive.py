@@ -35,7 +35,8 @@ def arrivals(pings: DataFrame) -> DataFrame:
 def arrival_rank(pings: DataFrame, rows_per_block: int = ordered.DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """``seq, device_id, device_rank``: position of each arrival within its device."""
     rows = arrivals(pings.select("seq", "device_id"))
-    ranked = ordered.rank_within(rows, ["device_id"], ["seq"], "device_rank", rows_per_block)
+    ranked = ordered.rank_within(rows, ["device_id"], ["seq"], "device_rank", rows_per_block,
+                                 ordered.busy_keys(pings, ["device_id"], ["seq"], rows_per_block))
     return ranked.select("seq", "device_id", "device_rank")
 
 
@@ -79,7 +80,7 @@ def late_pings(pings: DataFrame, min_behind_ms: int = 60_000,
     """Arrivals behind the newest earlier reading of their device by at least ``min_behind_ms``."""
     rows = arrivals(pings.select("seq", "device_id", "ts_ms").where(F.col("ts_ms").isNotNull()))
     rows = ordered.prefix_within(rows, ["device_id"], ["seq"], F.col("ts_ms"), "_newest", "max", False,
-                                 rows_per_block)
+                                 rows_per_block, ordered.busy_keys(pings, ["device_id"], ["seq"], rows_per_block))
     return (rows.withColumn("behind_ms", F.col("_newest") - F.col("ts_ms"))
             .where(F.col("behind_ms") >= F.lit(min_behind_ms))
             .select("seq", "device_id", "ts_ms", "behind_ms"))
@@ -123,7 +124,7 @@ def sessions(pings: DataFrame, gap_minutes: int = 30, rows_per_block: int = orde
     """Per device, runs of arrivals whose ingest times are at most ``gap_minutes`` apart."""
     rows = arrivals(pings.select("seq", "device_id", "received_at"))
     order = ["received_at", "seq"]
-    busy = ordered.busy_keys(rows, ["device_id"], order, rows_per_block)
+    busy = ordered.busy_keys(pings, ["device_id"], order, rows_per_block)
     rows = ordered.previous_within(rows, ["device_id"], order, ["received_at"], "prev_", rows_per_block, busy)
     gap = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("prev_received_at"))
     starts = F.when(~F.col("prev_exists") | (gap > F.lit(gap_minutes * 60_000_000)), 1).otherwise(0)
@@ -145,7 +146,7 @@ def dwell_periods(pings: DataFrame, min_ms: int = 300_000, min_pings: int = 3,
     lat, lon = F.col("latitude"), F.col("longitude")
     valid = F.col("ts_ms").isNotNull() & lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
     rows = rows.withColumn("_valid", valid)
-    busy = ordered.busy_keys(rows, ["device_id"], ["seq"], rows_per_block)
+    busy = ordered.busy_keys(pings, ["device_id"], ["seq"], rows_per_block)
     rows = ordered.previous_within(rows, ["device_id"], ["seq"], ["latitude", "longitude", "_valid"], "prev_",
                                    rows_per_block, busy)
     same = (F.col("_valid") & F.coalesce(F.col("prev__valid"), F.lit(False))

@@ -52,8 +52,12 @@ def channel_intervals(subscriptions: DataFrame, rows_per_block: int = ordered.DE
 
 
 def with_channel(updates: DataFrame, channels: DataFrame, rows_per_block: int = ordered.DEFAULT_ROWS_PER_BLOCK,
-                 ) -> DataFrame:
-    """Updates with ``delivered``: whether a channel of the device was open at the update's seq."""
+                 busy=ordered.CHECK) -> DataFrame:
+    """Updates with ``delivered``: whether a channel of the device was open at the update's seq.
+
+    ``busy`` may hold the :func:`ordered.busy_keys` of a table that covers
+    updates and openings; otherwise the updates are computed once more to find them.
+    """
     ups = updates.select("*", F.lit(0).alias("_kind"), F.lit(None).cast("struct<o:bigint,c:bigint>").alias("_ch"))
     opens = channels.select(
         "device_id", F.col("open_seq").alias("seq"), F.lit(1).alias("_kind"),
@@ -61,7 +65,7 @@ def with_channel(updates: DataFrame, channels: DataFrame, rows_per_block: int =
         F.struct(F.col("open_seq").alias("o"), F.coalesce("close_seq", F.lit(2**63 - 1)).alias("c")).alias("_ch"))
     merged = ups.unionByName(opens, allowMissingColumns=True)
     merged = ordered.prefix_within(merged, ["device_id"], ["seq", "_kind", "_ch"], F.col("_ch"), "_latest",
-                                   "max", False, rows_per_block)
+                                   "max", False, rows_per_block, busy)
     latest = F.col("_latest")
     delivered = latest.isNotNull() & (F.col("seq") <= latest["c"])
     return (merged.where(F.col("_kind") == 0)
@@ -88,15 +92,18 @@ def device_feed(delivered: DataFrame, device_ids: list[str] | None = None) -> Da
 
 
 def position_at_open(updates: DataFrame, channels: DataFrame,
-                     rows_per_block: int = ordered.DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """For each channel, the device's accepted ping with the largest seq below ``open_seq``."""
+                     rows_per_block: int = ordered.DEFAULT_ROWS_PER_BLOCK, busy=ordered.CHECK) -> DataFrame:
+    """For each channel, the device's accepted ping with the largest seq below ``open_seq``.
+
+    ``busy`` is as in :func:`with_channel`.
+    """
     ping = F.struct(*[F.col(c).alias(c) for c in ["seq", "latitude", "longitude", "ts_ms"]])
     ups = updates.select("device_id", "seq", F.lit(1).alias("_kind"), ping.alias("_ping"),
                          F.lit(None).cast("bigint").alias("close_seq"))
     opens = channels.select("device_id", F.col("open_seq").alias("seq"), F.lit(0).alias("_kind"),
                             F.lit(None).cast(ups.schema["_ping"].dataType).alias("_ping"), "close_seq")
     merged = ordered.prefix_within(ups.unionByName(opens), ["device_id"], ["seq", "_kind", "close_seq"],
-                                   F.col("_ping"), "_before", "max", False, rows_per_block)
+                                   F.col("_ping"), "_before", "max", False, rows_per_block, busy)
     return merged.where(F.col("_kind") == 0).select(
         "device_id", F.col("seq").alias("open_seq"), F.col("_before.seq").alias("seq"),
         F.col("_before.latitude").alias("latitude"), F.col("_before.longitude").alias("longitude"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingroute import schemas
-from pingroute.operators import channels
+from pingroute.operators import channels, ordered
 from pingroute.plans.tracking import VERDICTS_SQL_CTE, live_updates
 from pingroute.sources import read_table
 
@@ -71,8 +71,16 @@ def channel_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     return channels.channel_intervals(_subscriptions(spark, base_dir))
 
 
+def _busy_devices(spark: SparkSession, base_dir: str) -> DataFrame | None:
+    """Devices with very many pings and events, told from the stored tables so that the acceptance rule runs only once."""
+    stored = [t.select("device_id", "seq") for t in (read_table(spark, base_dir, "device_pings"),
+                                                     _subscriptions(spark, base_dir))]
+    return ordered.busy_keys(stored[0].union(stored[1]), ["device_id"], ["seq"])
+
+
 def _flagged(spark: SparkSession, base_dir: str) -> DataFrame:
-    return channels.with_channel(live_updates(spark, base_dir), channel_intervals(spark, base_dir))
+    return channels.with_channel(live_updates(spark, base_dir), channel_intervals(spark, base_dir),
+                                 busy=_busy_devices(spark, base_dir))
 
 
 def gate_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,7 +105,8 @@ def channel_coverage_per_device(spark: SparkSession, base_dir: str) -> DataFrame
 
 def position_at_open(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each channel opening, the last accepted position before it."""
-    return channels.position_at_open(live_updates(spark, base_dir), channel_intervals(spark, base_dir))
+    return channels.position_at_open(live_updates(spark, base_dir), channel_intervals(spark, base_dir),
+                                     busy=_busy_devices(spark, base_dir))
 
 
 def subscription_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
+import pytest
+
 from pingroute import schemas
-from pingroute.operators import acceptance, channels
+from pingroute.operators import acceptance, channels, ordered
+from pingroute.plans import channels as plans
+from tests.conftest import data_dir
 from tests.helpers import rows, spark_rows
 from tests.test_acceptance import GOLDEN
 
@@ -67,3 +71,12 @@ def test_channel_reopened_at_the_seq_it_closed_delivers(spark):
     reopened = spark.createDataFrame([("d", 5, 5), ("d", 5, None)], "device_id string, open_seq bigint, close_seq bigint")
     delivered = channels.with_channel(updates, reopened).where("delivered")
     assert sorted(r.seq for r in delivered.collect()) == [6, 9]
+
+
+@pytest.mark.parametrize("job", [plans.gate_by_channel, plans.position_at_open])
+def test_looking_for_busy_devices_does_not_run_the_acceptance_rule(spark, monkeypatch, job):
+    checked, find = [], ordered.busy_keys
+    monkeypatch.setattr(ordered, "busy_keys", lambda df, *args: checked.append(df) or find(df, *args))
+    job(spark, data_dir("sf0.001"))
+    plans_checked = [df._jdf.queryExecution().optimizedPlan().toString() for df in checked]
+    assert plans_checked and not any("MapInArrow" in plan for plan in plans_checked)

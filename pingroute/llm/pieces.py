@@ -16,7 +16,7 @@ depth that never enters a state twice finds it without visiting all others.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -120,7 +120,7 @@ class Transducer(dict):
             at = best[at][1]
         return pieces[::-1]
 
-    def __missing__(self, stretch: str) -> list[int]:
+    def __missing__(self, stretch: str) -> Sequence[int]:
         marks = len(stretch) - len(stretch.lstrip(MARK))
         if self.merges and marks > 2:
             # Pieces of marks only all cost the same, so their order decides; long runs repeat the longest of them.
@@ -135,7 +135,7 @@ class Transducer(dict):
         for name in names:
             found += [self.ids[name]] if name in self.ids else [self.bytes[b] for b in name.encode("utf-8", "replace")]
         if len(self) < REMEMBERED and len(stretch) < 100:
-            self[stretch] = found
+            self[stretch] = tuple(found)  # of less weight to the garbage collector than a list
         return found
 
     def encode(self, text: str) -> list[int]:

@@ -217,7 +217,7 @@ def _fold(rows: DataFrame, either: bool, merge_copies: bool, order_cols: list[st
 
 def classify_pings(pings: DataFrame, moved: str = "both", start: DataFrame | None = None,
                    order: list[str] | None = None,
-                   rows_per_segment: int | None = ordered.DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                   rows_per_segment: int | None = ordered.DEFAULT_ROWS_PER_BLOCK, busy=ordered.CHECK) -> DataFrame:
     """Give every arrival its verdict under the acceptance rule.
 
     ``pings`` needs ``seq, device_id, latitude, longitude, ts_ms``. ``start``
@@ -234,6 +234,7 @@ def classify_pings(pings: DataFrame, moved: str = "both", start: DataFrame | Non
 
     Devices with more than ``rows_per_segment`` rows are folded in parallel
     segments (see :func:`_segmented_fold`); None folds every device in one task.
+    ``busy`` may name the devices to split instead (see :func:`ordered.blocks_of`).
     """
     if moved not in ("both", "either"):
         raise ValueError("moved must be 'both' or 'either'")
@@ -252,6 +253,9 @@ def classify_pings(pings: DataFrame, moved: str = "both", start: DataFrame | Non
                 .where(F.col("_skip_to").isNull() | (F.col("seq") > F.col("_skip_to")))
                 .drop("_skip_to"))
     either = moved == "either"
+    if not isinstance(busy, str):
+        return (_fold(rows, either, not order, order_cols, False) if busy is None
+                else _segmented_fold(rows, busy, either, not order, order_cols))
     if rows_per_segment:
         busy = ordered.busy_keys(rows.where(F.col("device_id").isNotNull()), ["device_id"], order_cols,
                                  rows_per_segment)
@@ -265,6 +269,16 @@ def accepted(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("verdict").isin(*ACCEPTED)).select(*schemas.PING_COLUMNS)
 
 
+def differences(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Pings that only one of two tables holds, with ``side`` (``one`` or ``other``); coordinates compare exactly."""
+    sides = [t.select(*schemas.PING_COLUMNS, F.lit(name).alias("side")) for t, name in ((one, "one"), (other, "other"))]
+    exact = [F.col(c).cast("string").alias(f"_{c}") for c in ("latitude", "longitude")]
+    return (sides[0].union(sides[1]).groupBy("seq", "device_id", "ts_ms", *exact)
+            .agg(F.first("latitude").alias("latitude"), F.first("longitude").alias("longitude"),
+                 F.min("side").alias("side"), F.count_distinct("side").alias("sides"))
+            .where("sides = 1").select(*schemas.PING_COLUMNS, "side"))
+
+
 def first_pings(pings: DataFrame) -> DataFrame:
     """Each device's first arrival with a timestamp, values unchanged.
 

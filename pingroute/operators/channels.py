@@ -28,7 +28,7 @@ EVENT_ORDER = ["seq", "sub_event_id"]
 
 def distinct_events(subscriptions: DataFrame) -> DataFrame:
     """Subscription events with copies (equal ``sub_event_id``) counted once."""
-    return subscriptions.dropDuplicates(["sub_event_id"])
+    return subscriptions.dropDuplicates(["device_id", "sub_event_id"])
 
 
 def channel_intervals(subscriptions: DataFrame, rows_per_block: int = ordered.DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
@@ -93,18 +93,18 @@ def device_feed(delivered: DataFrame, device_ids: list[str] | None = None) -> Da
 
 def position_at_open(updates: DataFrame, channels: DataFrame,
                      rows_per_block: int = ordered.DEFAULT_ROWS_PER_BLOCK, busy=ordered.CHECK) -> DataFrame:
-    """For each channel, the device's accepted ping with the largest seq below ``open_seq``.
+    """For each channel, the device's accepted ping with the largest seq at or below ``open_seq``.
 
-    ``busy`` is as in :func:`with_channel`.
+    A ping that shares its seq with the opening came first. ``busy`` is as in :func:`with_channel`.
     """
     ping = F.struct(*[F.col(c).alias(c) for c in ["seq", "latitude", "longitude", "ts_ms"]])
-    ups = updates.select("device_id", "seq", F.lit(1).alias("_kind"), ping.alias("_ping"),
+    ups = updates.select("device_id", "seq", F.lit(0).alias("_kind"), ping.alias("_ping"),
                          F.lit(None).cast("bigint").alias("close_seq"))
-    opens = channels.select("device_id", F.col("open_seq").alias("seq"), F.lit(0).alias("_kind"),
+    opens = channels.select("device_id", F.col("open_seq").alias("seq"), F.lit(1).alias("_kind"),
                             F.lit(None).cast(ups.schema["_ping"].dataType).alias("_ping"), "close_seq")
     merged = ordered.prefix_within(ups.unionByName(opens), ["device_id"], ["seq", "_kind", "close_seq"],
                                    F.col("_ping"), "_before", "max", False, rows_per_block, busy)
-    return merged.where(F.col("_kind") == 0).select(
+    return merged.where(F.col("_kind") == 1).select(
         "device_id", F.col("seq").alias("open_seq"), F.col("_before.seq").alias("seq"),
         F.col("_before.latitude").alias("latitude"), F.col("_before.longitude").alias("longitude"),
         F.col("_before.ts_ms").alias("ts_ms"))
@@ -142,3 +142,50 @@ def viewer_counts(subscriptions: DataFrame) -> DataFrame:
     opens = distinct_events(subscriptions).where(F.col("action") == F.lit(OPEN))
     return opens.groupBy("device_id", utc_hour(F.col("event_ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("opens"), F.count_distinct("viewer_id").alias("viewers"))
+
+
+def disclosures(updates: DataFrame, subscriptions: DataFrame,
+                rows_per_block: int = ordered.DEFAULT_ROWS_PER_BLOCK, busy=ordered.CHECK) -> DataFrame:
+    """Per ``open`` event: the positions its viewer could see, from the open to the device's next ``close``.
+
+    Updates and events are merged into one order per device and counted by
+    running totals, from the front for "how many so far" and from the back for
+    "what comes next", so no event is paired with the updates it covers.
+    ``busy`` is as in :func:`with_channel`.
+    """
+    events = (distinct_events(subscriptions).where(F.col("action").isin(OPEN, CLOSE))
+              .select("device_id", "seq", F.lit(1).alias("_kind"), "sub_event_id", "action", "viewer_id"))
+    ups = updates.select("device_id", "seq", F.lit(0).alias("_kind"), F.lit(0).cast("long").alias("sub_event_id"))
+    rows = ups.unionByName(events, allowMissingColumns=True)
+    is_update = F.col("_kind") == 0
+    forward, keys = ["seq", "_kind", "sub_event_id"], ["device_id"]
+    rows = ordered.prefix_within(rows, keys, forward, is_update.cast("long"), "_sent", "sum", True, rows_per_block, busy)
+    rows = ordered.prefix_within(rows, keys, forward, F.when(is_update, F.col("seq")), "_last", "max", True,
+                                 rows_per_block, busy)
+    rows = rows.select("*", *[(-F.col(c)).alias(f"_back_{c}") for c in forward])
+    backward = [f"_back_{c}" for c in forward]
+    if not isinstance(busy, str) and busy is not None:
+        busy = busy.select(*keys, "_nblk", (-F.col("_hi")).alias("_lo"), (-F.col("_lo")).alias("_hi"))
+    so_far = [F.col("_sent").alias("sent"), F.col("_last").alias("last")]
+    later = {
+        "_next": F.when(is_update, F.col("_back_seq")),
+        "_close": F.when(F.col("action") == CLOSE, F.struct(F.col("_back_seq").alias("back"),
+                                                            F.col("_back_sub_event_id").alias("event"), *so_far)),
+        "_end": F.struct(*so_far),
+    }
+    for name, value in later.items():
+        rows = ordered.prefix_within(rows, keys, backward, value, name, "max", True, rows_per_block, busy)
+    until = F.when(F.col("_close").isNotNull(), F.struct("_close.sent", "_close.last")).otherwise(F.col("_end"))
+    opens = rows.where(F.col("action") == OPEN).withColumn("_until", until)
+    positions = F.col("_until.sent") - F.col("_sent")
+    return opens.select(
+        "sub_event_id", "viewer_id", "device_id", F.col("seq").alias("open_seq"),
+        (-F.col("_close.back")).alias("close_seq"), positions.alias("positions"),
+        F.when(positions > 0, -F.col("_next")).alias("first_seq"),
+        F.when(positions > 0, F.col("_until.last")).alias("last_seq"))
+
+
+def by_event_time(subscriptions: DataFrame) -> DataFrame:
+    """Events ordered by relay clock: ``seq`` becomes ``event_ts`` in microseconds, ties go by seq and event id."""
+    return subscriptions.select("device_id", F.unix_micros("event_ts").alias("seq"),
+                                F.struct("seq", "sub_event_id").alias("sub_event_id"), "action")

@@ -51,6 +51,14 @@ def busy_keys(df: DataFrame, keys: list[str], order: list[str],
     return None if stats.isEmpty() else stats
 
 
+def blocks_of(df: DataFrame, keys: list[str], order: list[str], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+              least: int = 2) -> DataFrame:
+    """Block count and range of every key in ``df``, at least ``least`` blocks each, to split them whatever their size."""
+    value = _order_value(df, order[0])
+    blocks = F.greatest(F.lit(least), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_block)))
+    return df.groupBy(*keys).agg(blocks.cast("long").alias("_nblk"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+
+
 def with_blocks(df: DataFrame, keys: list[str], order: list[str], busy: DataFrame) -> DataFrame:
     """Add ``_blk`` and ``_busy``: busy keys are split evenly over their first order column.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingroute.functions.text import url_host
-from pingroute.functions.time import utc_hour
+from pingroute.functions.time import utc_day, utc_hour
 
 # Relative accuracy parameter of the approximate percentiles (error about 1/accuracy of the count).
 PERCENTILE_ACCURACY = 10_000
@@ -84,3 +84,32 @@ def delay_per_hour(receipts: DataFrame, pings: DataFrame) -> DataFrame:
             .groupBy(utc_hour(F.col("received_at")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("pings"), (F.avg("delay_us") / F.lit(1000.0)).alias("avg_delay_ms"),
                  (F.max("delay_us") / F.lit(1000.0)).alias("max_delay_ms")))
+
+
+def daily_funnel(pings: DataFrame, updates: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per device and UTC day of ingest: how many pings reached each step of the delivery.
+
+    ``updates`` are the accepted pings with ``delivered`` (whether a viewer's
+    channel was open). All three tables are reduced to one row per ping by a
+    single aggregation, in which copies and repeated receipts count once.
+    """
+    no, yes = F.lit(False), F.lit(True)
+
+    def facts(table: DataFrame, **known) -> DataFrame:
+        at = known.pop("at", F.lit(None).cast("timestamp"))
+        names = ("accepted", "shown", "posted", "ok")
+        return table.select("device_id", "seq", at.alias("at"), *[known.get(n, no).alias(n) for n in names])
+
+    acknowledged = F.coalesce(F.col("http_status").between(200, 299), no)
+    rows = (facts(pings, at=F.col("received_at"))
+            .unionByName(facts(updates, accepted=yes, shown=F.col("delivered")))
+            .unionByName(facts(receipts, posted=yes, ok=acknowledged)))
+    per_ping = rows.groupBy("device_id", "seq").agg(
+        F.max("at").alias("at"), *[F.bool_or(n).alias(n) for n in ("accepted", "shown", "posted", "ok")])
+    accepted, ok = F.col("accepted"), F.col("accepted") & F.col("ok")
+    # Receipts that match no ping have no time of ingest.
+    return per_ping.where(F.col("at").isNotNull()).groupBy("device_id", utc_day(F.col("at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("pings"), F.count_if(accepted).alias("accepted"),
+        F.count_if(accepted & F.col("posted")).alias("posted"), F.count_if(ok).alias("acknowledged"),
+        F.count_if(ok & F.col("shown")).alias("seen"),
+        F.count_if(~accepted & F.col("posted")).alias("posted_unaccepted"))

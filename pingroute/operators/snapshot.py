@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pingroute.functions.doubles import same_double
 from pingroute.operators import acceptance
+from pingroute.sources.files import read_text, replace_text
 
 SNAPSHOT_COLUMNS = ["device_id", "latitude", "longitude", "ts_ms", "last_seq"]
 
@@ -66,31 +67,11 @@ def save_snapshot(spark: SparkSession, snapshot: DataFrame, root: str) -> str:
     """
     version = f"v-{uuid.uuid4().hex}"
     snapshot.write.mode("errorifexists").parquet(os.path.join(root, version))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    staged = jvm.org.apache.hadoop.fs.Path(root, f".{CURRENT_POINTER}-{version}")
-    out = fs.create(staged, False)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    target = jvm.org.apache.hadoop.fs.Path(root, CURRENT_POINTER)
-    overwrite = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
-    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
-    options[0] = overwrite
-    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
-    files.rename(fs.makeQualified(staged), fs.makeQualified(target), options)
+    replace_text(spark, os.path.join(root, CURRENT_POINTER), version)
     return os.path.join(root, version)
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot version the pointer under ``root`` names."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    pointer = jvm.org.apache.hadoop.fs.Path(root, CURRENT_POINTER)
-    fs = pointer.getFileSystem(conf)
-    stream = fs.open(pointer)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    version = reader.readLine().strip()
-    reader.close()
+    version = read_text(spark, os.path.join(root, CURRENT_POINTER)).strip()
     return spark.read.parquet(os.path.join(root, version))

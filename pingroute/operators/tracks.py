@@ -1,45 +1,66 @@
 """Track metrics over published positions (the accepted updates of each device).
 
-The input is the acceptance fold's output, which is already hash-partitioned
-by device and sorted by seq, so the per-device windows below add no shuffle.
+Every metric reads the updates once. The position before an update is found by
+:mod:`pingroute.operators.ordered`, which splits the history of a busy device;
+``busy`` may hold the busy keys of a stored table that covers the updates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingroute.functions.geo import haversine_km, usable_fix
+from pingroute.operators import ordered
 
 MS_PER_HOUR = 3_600_000.0
+MS_PER_MINUTE = 60_000
+FIX = ["seq", "latitude", "longitude", "ts_ms"]
 
 
-def _legs(updates: DataFrame) -> DataFrame:
-    """Consecutive usable updates of each device as legs with their length in km."""
-    usable = updates.where(usable_fix(F.col("latitude"), F.col("longitude")))
-    w = Window.partitionBy("device_id").orderBy("seq")
-    prev = {c: F.lag(c).over(w) for c in ["seq", "latitude", "longitude", "ts_ms"]}
-    legs = usable.select("device_id", F.col("seq").alias("to_seq"), prev["seq"].alias("from_seq"),
-                         "latitude", "longitude", "ts_ms", prev["latitude"].alias("_plat"),
-                         prev["longitude"].alias("_plon"), prev["ts_ms"].alias("_pts"))
-    legs = legs.where(F.col("from_seq").isNotNull())
-    return legs.withColumn("km", haversine_km(F.col("_plat"), F.col("_plon"), F.col("latitude"), F.col("longitude")))
+def _with_legs(updates: DataFrame, busy) -> DataFrame:
+    """Updates with ``usable``, ``_from`` (the usable update before) and the ``km`` between the two."""
+    usable = usable_fix(F.col("latitude"), F.col("longitude"))
+    rows = ordered.prefix_within(updates.select("device_id", *FIX), ["device_id"], ["seq"],
+                                 F.when(usable, F.struct(*FIX)), "_from", "max", False, busy=busy)
+    km = haversine_km(F.col("_from.latitude"), F.col("_from.longitude"), F.col("latitude"), F.col("longitude"))
+    return rows.select("*", usable.alias("usable"), F.when(usable & F.col("_from").isNotNull(), km).alias("km"))
 
 
-def distance_per_device(updates: DataFrame) -> DataFrame:
+def distance_per_device(updates: DataFrame, busy=ordered.CHECK) -> DataFrame:
     """Per device with an update: all updates and the km travelled between usable ones."""
-    counts = updates.groupBy("device_id").agg(F.count(F.lit(1)).alias("updates"))
-    km = _legs(updates).groupBy("device_id").agg(F.sum("km").alias("km"))
-    return counts.join(km, "device_id", "left").select(
-        "device_id", "updates", F.coalesce(F.col("km"), F.lit(0.0)).alias("km"))
+    return _with_legs(updates, busy).groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("updates"), F.coalesce(F.sum("km"), F.lit(0.0)).alias("km"))
+
+
+def trips(updates: DataFrame, gap_minutes: int = 30, busy=ordered.CHECK) -> DataFrame:
+    """Runs of usable updates whose clocks are at most ``gap_minutes`` apart, with their ends and length.
+
+    A parked device gives no updates, so a stop longer than the gap ends a trip.
+    """
+    rows = _with_legs(updates, busy).where("usable")
+    pause = F.try_subtract(F.col("ts_ms"), F.col("_from.ts_ms"))
+    # A pause too long for a bigint is null here, as is the one before the first update.
+    begins = F.coalesce(pause > F.lit(gap_minutes * MS_PER_MINUTE), F.lit(True))
+    rows = rows.withColumn("_begins", begins)
+    rows = ordered.prefix_within(rows, ["device_id"], ["seq"], F.col("_begins").cast("long"), "_trip", busy=busy)
+    first, last = F.min(F.struct(*FIX)), F.max(F.struct(*FIX))
+    found = rows.groupBy("device_id", "_trip").agg(
+        first.alias("a"), last.alias("z"), F.count(F.lit(1)).alias("updates"),
+        F.coalesce(F.sum(F.when(~F.col("_begins"), F.col("km"))), F.lit(0.0)).alias("km"))
+    return found.select(
+        "device_id", F.col("a.seq").alias("start_seq"), F.col("z.seq").alias("end_seq"),
+        F.col("a.ts_ms").alias("start_ts_ms"), F.col("z.ts_ms").alias("end_ts_ms"),
+        F.col("a.latitude").alias("start_lat"), F.col("a.longitude").alias("start_lon"),
+        F.col("z.latitude").alias("end_lat"), F.col("z.longitude").alias("end_lon"), "updates", "km")
 
 
-def speed_jumps(updates: DataFrame, max_kmh: float = 250.0) -> DataFrame:
+def speed_jumps(updates: DataFrame, max_kmh: float = 250.0, busy=ordered.CHECK) -> DataFrame:
     """Legs between consecutive usable updates faster than ``max_kmh``."""
-    legs = _legs(updates)
-    kmh = F.col("km") / ((F.col("ts_ms") - F.col("_pts")) / F.lit(MS_PER_HOUR))
+    legs = _with_legs(updates, busy).where(F.col("km").isNotNull())
+    kmh = F.col("km") / ((F.col("ts_ms") - F.col("_from.ts_ms")) / F.lit(MS_PER_HOUR))
     return (legs.withColumn("kmh", kmh).where(F.col("kmh") > F.lit(max_kmh))
-            .select("device_id", "from_seq", "to_seq", "km", "kmh"))
+            .select("device_id", F.col("_from.seq").alias("from_seq"), F.col("seq").alias("to_seq"), "km", "kmh"))
 
 
 def bounding_boxes(updates: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pingroute.operators import archive
+from pingroute.operators import archive, readings
+from pingroute.session import fresh_dir
 from pingroute.sources import read_table
 
 _ARRIVALS = "a AS (SELECT DISTINCT * FROM device_pings)"
@@ -174,3 +175,10 @@ GROUP BY norm_id HAVING count(DISTINCT device_id) >= 2"""
 def write_deduped_archive(spark: SparkSession, base_dir: str, path: str) -> None:
     """Write the archive without reloaded rows and producer retries as a new table."""
     dedupe_readings(spark, base_dir).write.mode("errorifexists").parquet(path)
+
+
+def ping_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed ping archive built from all raw topics: distinct readings, unusable messages set aside."""
+    root = fresh_dir(spark, "ping-archive")
+    readings.load_messages(spark, read_table(spark, base_dir, "ping_messages"), root)
+    return readings.read_archive(spark, root)

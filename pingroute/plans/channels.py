@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingroute import schemas
-from pingroute.operators import channels, ordered
+from pingroute.operators import channels, ordered, receipts
 from pingroute.plans.tracking import VERDICTS_SQL_CTE, live_updates
 from pingroute.sources import read_table
 
@@ -47,8 +47,8 @@ FULL JOIN (SELECT device_id, count(*) AS channels, bool_or(close_seq IS NULL) AS
 POSITION_AT_OPEN_SQL = _UPDATES_AND_CHANNELS + """
 SELECT c.device_id, c.open_seq, u.seq, u.latitude, u.longitude, u.ts_ms
 FROM channels c LEFT JOIN (
-  SELECT c2.device_id, c2.open_seq, max(u2.seq) AS best FROM channels c2
-  JOIN updates u2 ON u2.device_id = c2.device_id AND u2.seq < c2.open_seq GROUP BY ALL) b
+  SELECT c2.device_id, c2.open_seq, max(u2.seq) AS best FROM (SELECT DISTINCT device_id, open_seq FROM channels) c2
+  JOIN updates u2 ON u2.device_id = c2.device_id AND u2.seq <= c2.open_seq GROUP BY ALL) b
   ON b.device_id = c.device_id AND b.open_seq = c.open_seq
 LEFT JOIN updates u ON u.seq = b.best"""
 
@@ -104,7 +104,7 @@ def channel_coverage_per_device(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def position_at_open(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For each channel opening, the last accepted position before it."""
+    """For each channel opening, the last accepted position a new viewer should see first."""
     return channels.position_at_open(live_updates(spark, base_dir), channel_intervals(spark, base_dir),
                                      busy=_busy_devices(spark, base_dir))
 
@@ -143,14 +143,55 @@ FROM delivered"""
 
 
 def write_relay_feed(spark: SparkSession, base_dir: str, path: str, device_ids: list[str] | None = None) -> None:
-    """Write the feeds as one table, clustered by device and ordered by seq within each file.
+    """Write the feeds as one table in (device, seq) order; the feed of a busy device spans several files.
 
     Any number of viewers can read it; a viewer filters its device and orders by ``seq``.
     """
     feed = relay_feed(spark, base_dir, device_ids)
-    feed.repartition("device_id").sortWithinPartitions("device_id", "seq").write.mode("errorifexists").parquet(path)
+    feed.repartitionByRange("device_id", "seq").sortWithinPartitions("device_id", "seq").write.mode("errorifexists").parquet(path)
 
 
 def write_subscription_quarantine(spark: SparkSession, base_dir: str, path: str) -> None:
     """Write the quarantined subscription events to their own table."""
     subscription_quarantine(spark, base_dir).write.mode("errorifexists").parquet(path)
+
+
+POSITION_DISCLOSURES_SQL = _UPDATES_AND_CHANNELS + """, e AS (
+  SELECT DISTINCT sub_event_id, viewer_id, device_id, seq, action FROM subscriptions WHERE action IN ('open', 'close')
+), o AS (
+  SELECT *, min(CASE WHEN action = 'close' THEN {'seq': seq, 'id': sub_event_id} END) OVER (
+           PARTITION BY device_id ORDER BY seq, sub_event_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING).seq AS close_seq
+  FROM e
+)
+SELECT o.sub_event_id, o.viewer_id, o.device_id, o.seq AS open_seq, o.close_seq, count(u.seq) AS positions,
+       min(u.seq) AS first_seq, max(u.seq) AS last_seq
+FROM o LEFT JOIN updates u ON u.device_id = o.device_id AND u.seq > o.seq AND (o.close_seq IS NULL OR u.seq <= o.close_seq)
+WHERE o.action = 'open' GROUP BY ALL"""
+
+
+def position_disclosures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Privacy log: per viewer's opening, the stretch of a device's positions shown to them and how many."""
+    return channels.disclosures(live_updates(spark, base_dir), _subscriptions(spark, base_dir),
+                                busy=_busy_devices(spark, base_dir))
+
+
+DELIVERY_FUNNEL_DAILY_SQL = _UPDATES_AND_CHANNELS + """, r AS (
+  SELECT device_id, seq, bool_or(coalesce(http_status BETWEEN 200 AND 299, false)) AS ok
+  FROM delivery_receipts GROUP BY ALL
+), f AS (
+  SELECT g.device_id, CAST(g.received_at AS DATE) AS day, u.seq IS NOT NULL AS accepted, r.seq IS NOT NULL AS posted,
+         coalesce(r.ok, false) AS ok, d.seq IS NOT NULL AS shown
+  FROM (SELECT DISTINCT seq, device_id, received_at FROM device_pings) g
+  LEFT JOIN updates u USING (seq) LEFT JOIN delivered d USING (seq)
+  LEFT JOIN r ON r.seq = g.seq AND r.device_id = g.device_id
+)
+SELECT device_id, day, count(*) AS pings, count_if(accepted) AS accepted, count_if(accepted AND posted) AS posted,
+       count_if(accepted AND ok) AS acknowledged, count_if(accepted AND ok AND shown) AS seen,
+       count_if(NOT accepted AND posted) AS posted_unaccepted
+FROM f GROUP BY ALL"""
+
+
+def delivery_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per device and UTC day of ingest: pings accepted, posted, acknowledged by a relay and seen by a viewer."""
+    return receipts.daily_funnel(read_table(spark, base_dir, "device_pings"), _flagged(spark, base_dir),
+                                 read_table(spark, base_dir, "delivery_receipts"))

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingroute.functions.time import utc_hour_of_ms
-from pingroute.operators import acceptance, tracks
+from pingroute.operators import acceptance, ordered, tracks
+from pingroute.session import fresh_dir
 from pingroute.sources import read_table
 
+_log = logging.getLogger(__name__)
+
+
 def walk_sql(either: bool = False, restart: bool = False) -> str:
     """SQL (DuckDB) that walks each device's arrivals in seq order and gives each its verdict.
 
@@ -124,6 +131,11 @@ def _pings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "device_pings")
 
 
+def busy_devices(spark: SparkSession, base_dir: str) -> DataFrame | None:
+    """Devices whose pings are too many for one task, told from the stored pings rather than from judged ones."""
+    return ordered.busy_keys(_pings(spark, base_dir).select("device_id", "seq"), ["device_id"], ["seq"])
+
+
 def verdicts(spark: SparkSession, base_dir: str, moved: str = "both") -> DataFrame:
     """Every distinct arrival of the ping archive with its verdict and comparison details."""
     return acceptance.classify_pings(_pings(spark, base_dir), moved=moved)
@@ -202,12 +214,35 @@ GROUP BY device_id"""
 
 def track_distance_per_device(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance each device travelled along its published positions."""
-    return tracks.distance_per_device(live_updates(spark, base_dir))
+    return tracks.distance_per_device(live_updates(spark, base_dir), busy_devices(spark, base_dir))
 
 
 def speed_jumps(spark: SparkSession, base_dir: str, max_kmh: float = 250.0) -> DataFrame:
     """Implausibly fast legs between consecutive published positions."""
-    return tracks.speed_jumps(live_updates(spark, base_dir), max_kmh)
+    return tracks.speed_jumps(live_updates(spark, base_dir), max_kmh, busy_devices(spark, base_dir))
+
+
+def trip_history(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Trips of every device: when and where each began and ended, and the distance covered."""
+    return tracks.trips(live_updates(spark, base_dir), gap_minutes, busy_devices(spark, base_dir))
+
+
+def segment_fold_check(spark: SparkSession, base_dir: str, device_id: str = "hub-0001") -> DataFrame:
+    """Accepted updates with one device judged in seq segments, checked against the unsplit rule.
+
+    Every row that only one of the two ways gives is written to a table
+    ``differences`` in the run's work folder, and a warning names it.
+    """
+    pings = _pings(spark, base_dir)
+    root = fresh_dir(spark, "segment-check")
+    split = ordered.blocks_of(pings.where(F.col("device_id") == F.lit(device_id)), ["device_id"], ["seq"])
+    acceptance.accepted(acceptance.classify_pings(pings, busy=split)).write.parquet(os.path.join(root, "updates"))
+    updates = spark.read.parquet(os.path.join(root, "updates"))
+    acceptance.differences(updates, live_updates(spark, base_dir)).write.parquet(os.path.join(root, "differences"))
+    found = spark.read.parquet(os.path.join(root, "differences")).count()
+    if found:
+        _log.warning("%d rows differ between the split and the unsplit rule: %s/differences", found, root)
+    return updates
 
 
 def device_bounding_boxes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -244,3 +279,23 @@ SPEED_JUMPS_SQL = VERDICTS_SQL_CTE + """, g AS (
 )
 SELECT device_id, from_seq, to_seq, km, km / ((ts_ms - pts) / 3600000.0) AS kmh FROM k
 WHERE km / ((ts_ms - pts) / 3600000.0) > 250"""
+
+
+TRIP_HISTORY_SQL = VERDICTS_SQL_CTE + """, g AS (
+  SELECT *, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon,
+         coalesce(ts_ms - lag(ts_ms) OVER w > 1800000, true) AS begins
+  FROM verdicts WHERE verdict IN ('first', 'moved') AND latitude IS NOT NULL AND longitude IS NOT NULL
+    AND NOT isnan(latitude) AND NOT isnan(longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180
+  WINDOW w AS (PARTITION BY device_id ORDER BY seq)
+), t AS (
+  SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY device_id ORDER BY seq) AS trip,
+         CASE WHEN begins THEN 0.0 ELSE 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(latitude - plat) / 2), 2)
+         + cos(radians(plat)) * cos(radians(latitude)) * pow(sin(radians(longitude - plon) / 2), 2)))) END AS leg
+  FROM g
+)
+SELECT device_id, min(seq) AS start_seq, max(seq) AS end_seq, min(ts_ms) AS start_ts_ms, max(ts_ms) AS end_ts_ms,
+       arg_min(latitude, seq) AS start_lat, arg_min(longitude, seq) AS start_lon,
+       arg_max(latitude, seq) AS end_lat, arg_max(longitude, seq) AS end_lon, count(*) AS updates, sum(leg) AS km
+FROM t GROUP BY device_id, trip"""
+
+SEGMENT_FOLD_CHECK_SQL = LIVE_UPDATES_SQL

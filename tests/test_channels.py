@@ -57,7 +57,7 @@ def test_open_on_the_same_seq_as_a_ping_comes_after_it(spark):
     got = channels.gate_by_channel(_updates(spark), chans).select("seq").collect()
     assert [r.seq for r in got] == [11]
     at_open = channels.position_at_open(_updates(spark), chans).collect()
-    assert [(r.open_seq, r.seq) for r in at_open] == [(7, 2)]
+    assert [(r.open_seq, r.seq) for r in at_open] == [(7, 7)]
 
 
 def test_feed_frames(spark):

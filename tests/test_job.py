@@ -54,3 +54,27 @@ def test_location_job_matches_independent_path(spark, name):
             parsed = payload[key]
             parsed = float("nan") if parsed == "NaN" else (None if parsed is None else float(parsed))
             assert _same(parsed, value), (msg_id, key, parsed, value)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_viewer_frames_match_a_walk_over_each_device(spark, name):
+    folder = data_dir(name)
+    times = {m["msg_id"]: m["broker_ts"] for m in pq.read_table(f"{folder}/ping_messages.parquet").to_pylist()}
+    events = {e["sub_event_id"]: e for e in pq.read_table(f"{folder}/subscriptions.parquet").to_pylist()}
+    channels, open_since = {}, {}
+    for e in sorted(events.values(), key=lambda e: (e["event_ts"], e["seq"], e["sub_event_id"])):
+        device = e["device_id"]
+        if e["action"] == "open":
+            open_since.setdefault(device, e["event_ts"])
+        elif e["action"] == "close" and device in open_since:
+            channels.setdefault(device, []).append((open_since.pop(device), e["event_ts"]))
+    for device, since in open_since.items():
+        channels.setdefault(device, []).append((since, None))
+    expected = {}
+    for r in job.location_job(spark, folder).collect():
+        at = times[r.msg_id]
+        if any(a < at and (z is None or at <= z) for a, z in channels.get(r.device_id, [])):
+            expected[r.msg_id] = (r.device_id, f"data:{r.payload}\n\n")
+    got = job.topic_to_viewer_job(spark, folder).collect()
+    assert len(got) == len(expected)
+    assert {r.msg_id: (r.device_id, r.frame) for r in got} == expected

@@ -17,6 +17,10 @@ CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: What a learned identifier may look like: one word with at least four digits, or with an at sign.
 IDENTIFIER = r"(?<![^\x20\t-\r])(?=[^\x20\t-\r]{0,80}(?:@|[0-9][^0-9\x20\t-\r]?[0-9][^0-9\x20\t-\r]?[0-9][^0-9\x20\t-\r]?[0-9]))[^\x20\t-\r]{5,80}+(?![^\x20\t-\r])"
+#: An identifier before another one, up to the end of its word: in a context, it counts as a word of its own.
+EARLIER = rf"(?:{CARD}|{PHONE}|{EMAIL}|{IP})[^\x20\t-\r]*+|{IDENTIFIER}"
+#: Characters before an identifier that are searched for its context: room for two identifiers.
+CONTEXT = 192
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
@@ -53,7 +57,7 @@ def known(text: Column) -> Column:
 
     def genuine(kind: str) -> Column:
         may, pattern, ok = FORMATS[kind]
-        return F.when(may(text), F.filter(matches(text, kind, pattern), lambda s: ok(s["value"]))).otherwise(
+        return F.when(may(text), F.filter(matches(text, kind, pattern, CONTEXT), lambda s: ok(s["value"]))).otherwise(
             F.array().cast(SPANS))
     return F.concat(*[genuine(kind) for kind in FORMATS])
 
@@ -62,14 +66,18 @@ def _unknown(text: Column, spans: Column) -> Column:
     """Spans that look like identifiers and touch none of ``spans``."""
     def free(s: Column) -> Column:
         return ~F.exists(spans, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    return F.when(text.rlike("@|[0-9].?[0-9].?[0-9].?[0-9]"), F.filter(matches(text, "learned", IDENTIFIER), free)
+    return F.when(text.rlike("@|[0-9].?[0-9].?[0-9].?[0-9]"), F.filter(matches(text, "learned", IDENTIFIER, CONTEXT), free)
                   ).otherwise(F.array().cast(SPANS))
 
 
 def _context(before: Column) -> Column:
-    """The last two words before an identifier, lower case; null where there are fewer."""
-    return F.nullif(F.lower(F.regexp_extract(before, r"([^\x20\t-\r]+[\x20\t-\r]+[^\x20\t-\r]+)[\x20\t-\r]*$", 1)),
-                    F.lit(""))
+    """The last two words before an identifier, lower case; one where the text has no more, null where it has none.
+
+    Earlier identifiers all count as the same word, so that fields of a record have a context whatever precedes them.
+    """
+    return F.nullif(F.lower(F.regexp_extract(
+        F.regexp_replace(before, EARLIER, "<id>"),
+        r"((?:[^\x20\t-\r]++[\x20\t-\r]++)?[^\x20\t-\r]++)[\x20\t-\r]*+$", 1)), F.lit(""))
 
 
 def learn(mentions: DataFrame, rounds: int = 2, support: int = 5, confidence: float = 0.8) -> DataFrame:

@@ -9,6 +9,7 @@ from pingroute.llm.text import let
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string,before:string>>"
 _CHUNK = 256
+_PIECE = 512
 
 
 def _totals(numbers: Column) -> Column:
@@ -33,18 +34,29 @@ def matches(text: Column, kind: str, pattern: str, context: int = 64) -> Column:
     """All leftmost, non-overlapping matches of ``pattern`` as an array of spans.
 
     Positions count code points from 0, ends are exclusive. ``before`` holds up
-    to ``context`` characters between the previous match and this one. The text
-    is cut at its matches, so positions follow from the lengths of the parts.
+    to ``context`` (512 at most) characters of the text before the match,
+    earlier matches included. The text is cut at its matches, so positions
+    follow from the lengths of the parts.
     """
-    def located(found: Column, gaps: Column, ends: Column) -> Column:
-        return F.transform(found, lambda v, i: F.struct(
-            F.lit(kind).alias("kind"), (F.get(ends, i) - F.length(v)).alias("start"), F.get(ends, i).alias("end"),
-            v.alias("value"), F.right(F.get(gaps, i), F.lit(context)).alias("before")))
+    assert context <= _PIECE
+
+    def before(pieces: Column, start: Column) -> Column:
+        # Finding a character takes time in proportion to its place, so it is looked up in a short piece of the text.
+        at = F.floor(start / _PIECE).cast("int")
+        return F.right(F.concat(F.coalesce(F.get(pieces, at - 1), F.lit("")), F.left(
+            F.coalesce(F.get(pieces, at), F.lit("")), (start % _PIECE).cast("int"))), F.lit(context))
+
+    def located(found: Column, ends: Column, pieces: Column) -> Column:
+        return F.transform(found, lambda v, i: let(F.get(ends, i) - F.length(v), lambda start: F.struct(
+            F.lit(kind).alias("kind"), start.alias("start"), F.get(ends, i).alias("end"),
+            v.alias("value"), before(pieces, start).alias("before"))))
 
     def cut(found: Column) -> Column:
         def placed(gaps: Column) -> Column:
             lengths = F.transform(found, lambda v, i: (F.length(v) + F.length(F.get(gaps, i))).cast("long"))
-            return let(lengths, lambda n: let(running_totals(n), lambda ends: located(found, gaps, ends)))
+            pieces = F.regexp_extract_all(text, F.lit("(?s).{1,%d}+" % _PIECE), F.lit(0))
+            return let(lengths, lambda n: let(running_totals(n), lambda ends: let(
+                pieces, lambda p: located(found, ends, p))))
         return F.when(F.size(found) > 0, let(F.split(text, pattern, -1), placed)).otherwise(F.array().cast(SPANS))
 
     none = F.array().cast(SPANS)
@@ -54,8 +66,10 @@ def matches(text: Column, kind: str, pattern: str, context: int = 64) -> Column:
 def masked(text: Column, pattern: str, keep: Column | None, mask: str) -> Column:
     """``text`` with the matches of ``pattern`` replaced by ``mask``; ``keep(value)`` decides which are genuine."""
     def cut(found: Column) -> Column:
+        # No match follows the last gap.
         return let(F.split(text, pattern, -1), lambda gaps: F.array_join(F.transform(gaps, lambda g, i: F.concat(
-            g, F.coalesce(F.when(keep(F.get(found, i)), F.lit(mask)).otherwise(F.get(found, i)), F.lit("")))), ""))
+            g, F.when(F.get(found, i).isNull(), F.lit("")).when(keep(F.get(found, i)), F.lit(mask)).otherwise(
+                F.get(found, i)))), ""))
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                lambda found: F.when(F.size(found) > 0, cut(found)).otherwise(text))
 

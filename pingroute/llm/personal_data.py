@@ -80,32 +80,34 @@ def _context(before: Column) -> Column:
         r"((?:[^\x20\t-\r]++[\x20\t-\r]++)?[^\x20\t-\r]++)[\x20\t-\r]*+$", 1)), F.lit(""))
 
 
-def learn(mentions: DataFrame, rounds: int = 2, support: int = 5, confidence: float = 0.8) -> DataFrame:
+def learn(mentions: DataFrame, support: int = 5, confidence: float = 0.8) -> DataFrame:
     """Contexts that reliably introduce identifiers, learnt from ``mentions`` (context, value, seed).
 
     The graph joins each context with the different identifiers seen in it.
-    Known ones weigh 1 at first, the others 0. In every round a context gets the
-    mean weight of its identifiers, and an identifier the best weight of its
-    contexts. Contexts with at least ``support`` identifiers and a weight of
-    ``confidence`` are returned. All counts are of distinct pairs, so a frequent
-    context or identifier is summed before it is shuffled.
+    Known ones weigh 1 at first, the others 0. In every round, the contexts with
+    at least ``support`` identifiers and a mean weight of ``confidence`` are
+    learnt with that weight as their trust, and pass it on to their identifiers.
+    The rounds end when one learns nothing new. All counts are of distinct pairs,
+    so a frequent context or identifier is summed before it is shuffled.
     """
     edges = mentions.where("context is not null").groupBy("context", "value").agg(
-        F.max(F.col("seed").cast("double")).alias("seed"))
+        F.max(F.col("seed").cast("double")).alias("weight"))
     # Contexts of a single identifier can neither be learnt nor teach.
     wide = edges.groupBy("context").agg(F.count("*").alias("n")).where(F.col("n") >= support)
-    edges = settled(edges.join(wide, "context").select("context", "value", "seed"))
-    weights = edges.withColumn("weight", F.col("seed"))
-    for turn in range(rounds):
-        contexts = weights.groupBy("context").agg(F.avg("weight").alias("trust"))
-        if turn < rounds - 1:
-            values = edges.join(contexts, "context").groupBy("value").agg(F.max("trust").alias("best"))
-            weights = edges.join(values, "value").withColumn("weight", F.greatest("seed", F.when(
-                F.col("best") >= confidence, F.col("best")).otherwise(F.lit(0.0))))
-    return contexts.where(F.col("trust") >= confidence)
-
-
-def find(docs: DataFrame, text: str = "text", rounds: int = 2, support: int = 5, confidence: float = 0.8) -> DataFrame:
+    weights = settled(edges.join(wide, "context").select("context", "value", "weight"))
+    learnt = None
+    while True:
+        trusted = weights.groupBy("context").agg(F.avg("weight").alias("trust")).where(F.col("trust") >= confidence)
+        new = settled(trusted if learnt is None else trusted.join(learnt, "context", "left_anti"))
+        if new.isEmpty():
+            return new if learnt is None else learnt
+        learnt = new if learnt is None else settled(learnt.union(new))
+        best = weights.join(new, "context").groupBy("value").agg(F.max("trust").alias("best"))
+        weights = settled(weights.join(best, "value", "left").select(
+            "context", "value", F.greatest("weight", "best").alias("weight")))
+
+
+def find(docs: DataFrame, text: str = "text", support: int = 5, confidence: float = 0.8) -> DataFrame:
     """The columns of ``docs`` but ``text``, with ``found``: all personal data of the row as an array of spans.
 
     Kind ``learned`` marks identifiers of no fixed format that stand in a learnt
@@ -118,7 +120,7 @@ def find(docs: DataFrame, text: str = "text", rounds: int = 2, support: int = 5,
     seen = scanned.select("_row", F.explode(F.concat("_found.known", "_found.unknown")).alias("s")).select(
         "_row", "s", _context(F.col("s.before")).alias("context"), F.col("s.value").alias("value"),
         (F.col("s.kind") != "learned").alias("seed"))
-    trusted = learn(seen, rounds, support, confidence).select("context")
+    trusted = learn(seen, support, confidence).select("context")
     learned = seen.where("not seed").join(trusted, "context").groupBy("_row").agg(F.collect_set("s").alias("_learned"))
     return scanned.join(learned, "_row", "left").select(*[F.col(f"`{c}`") for c in rest], F.concat(
         "_found.known", F.coalesce("_learned", F.array().cast(SPANS))).alias("found"))

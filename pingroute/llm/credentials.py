@@ -13,11 +13,18 @@ ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = "AKIA[A-Z0-9]{12,}+"
 HEX = "[0-9a-f]{32,}+"
 
-#: Window width in characters, and per character class the pattern of a candidate and the bits its window must hold.
-WINDOW = 24
+#: Window widths in characters; a candidate is judged by the widest that fits.
+WINDOWS = (16, 20, 24)
+WINDOW = WINDOWS[-1]
+#: Character class -> (pattern, bits a character that a window of each width must hold). The first class that fits
+#: counts. About 99 of 100 random strings of a class reach its limits. Strings of one letter case with separators come
+#: from no usual encoding, so they need more, and their parts between the separators are judged as well.
 CLASSES = {
-    "hex": ("[0-9A-Fa-f]{24,}", 3.3),
-    "letters and digits": ("(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]{24,}", 4.0),
+    "hex": ("[0-9A-Fa-f]+", {16: 2.65, 20: 2.90, 24: 3.04}),
+    "base32": ("[a-z2-7]+|[A-Z2-7]+", {16: 3.07, 20: 3.34, 24: 3.53}),
+    "one letter case": ("[a-z0-9]+|[A-Z0-9]+", {16: 3.14, 20: 3.40, 24: 3.60}),
+    "both letter cases": ("(?=.*[a-z])(?=.*[A-Z]).+", {16: 3.32, 20: 3.64, 24: 3.88}),
+    "separators": (".+", {24: 4.0}),
 }
 #: Candidates that match one of these are no secrets: UUIDs, digests named as such, and stated placeholders.
 ALLOWED = (
@@ -63,13 +70,27 @@ def window_entropy(text: Column, width: int = WINDOW) -> Column:
     return F.when(F.length(text) < width, F.lit(0.0)).otherwise(F.array_max(F.transform(pieces, best)))
 
 
+def _random(value: Column) -> Column:
+    """Whether a string with letters and digits holds as much entropy as random ones of its character class."""
+    def reached(width: int) -> Column:
+        limit = F.lit(None).cast("double")
+        for pattern, bits in reversed(CLASSES.values()):
+            limit = F.when(value.rlike(f"^(?:{pattern})$"), F.lit(bits.get(width)).cast("double")).otherwise(limit)
+        return let(limit, lambda least: F.when(least.isNotNull(), window_entropy(value, width) >= least).otherwise(False))
+
+    strong = F.lit(False)
+    for width in WINDOWS:
+        strong = F.when(F.length(value) >= width, reached(width)).otherwise(strong)
+    return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), strong).otherwise(False)
+
+
 def _entropy_spans(text: Column, allowed: tuple[str, ...]) -> Column:
-    candidates = matches(text, "entropy", "[A-Za-z0-9+/_=-]{%d,}+" % WINDOW)
+    candidates = matches(text, "entropy", "[A-Za-z0-9+/_=-]{%d,}+" % WINDOWS[0])
 
     def secret(span: Column) -> Column:
-        value, strong = span["value"], F.lit(False)
-        for pattern, bits in CLASSES.values():
-            strong = strong | F.when(value.rlike(f"^(?:{pattern})$"), window_entropy(value) >= bits).otherwise(False)
+        value = span["value"]
+        parts = F.array_distinct(F.concat(F.array(value), F.split(value, "[+/_=-]+", -1)))
+        strong = F.exists(parts, _random)
         for pattern in allowed:
             strong = ~value.rlike(pattern) & strong
         return strong
@@ -93,7 +114,7 @@ def secrets(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
         F.when(text.rlike("(?i)password|passwd|secret|token|api_?key"), assign).otherwise(none),
         F.when(text.contains("AKIA"), matches(text, "access", ACCESS)).otherwise(none),
         F.when(text.rlike(HEX), matches(text, "hex", HEX)).otherwise(none),
-        F.when(text.rlike("[A-Za-z0-9+/_=-]{%d}" % WINDOW), _entropy_spans(text, allowed)).otherwise(none))
+        F.when(text.rlike("[A-Za-z0-9+/_=-]{%d}" % WINDOWS[0]), _entropy_spans(text, allowed)).otherwise(none))
 
 
 def list_spans(spans: Column) -> Column:

@@ -14,6 +14,8 @@ STOP_WORDS = (
     "der die und den von zu das mit sich des auf ist im dem nicht "
     "el los y del se las por con no su para es al lo como"
 ).split()
+#: The languages of :data:`STOP_WORDS`; texts in others can't be judged by them.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 
 #: feature -> (lowest, highest) value a document may have; None leaves that side open.
 RULES: dict[str, tuple[float | None, float | None]] = {
@@ -59,9 +61,14 @@ def _covered_by_repeats(tokens: Column) -> Column:
     return F.when(F.size(tokens) < 4, F.lit(0)).otherwise(let(grams, counted))
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a struct ``quality`` of counts over the whole text of each row (null counts as empty)."""
+def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``docs`` with a struct ``quality`` of counts over the whole text of each row (null counts as empty).
+
+    ``n_stop_words`` is null unless column ``lang`` names a language of the stop words, such as ``en`` or ``en-GB``.
+    """
     body = F.coalesce(F.col(text), F.lit(""))
+    listed = F.lower(F.regexp_extract(F.col(lang), "^[A-Za-z]+", 0)).isin(*STOP_WORD_LANGUAGES) if (
+        lang in docs.columns) else F.lit(False)
 
     def counts(tokens: Column) -> Column:
         return F.struct(
@@ -69,7 +76,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             F.length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
             F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
             F.regexp_count(body, F.lit("!!")).cast("long").alias("n_shouts"),
-            F.size(F.filter(tokens, lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.when(listed, F.size(F.filter(tokens, lambda w: F.lower(w).isin(*STOP_WORDS)))).cast("long").alias(
+                "n_stop_words"),
             _covered_by_repeats(tokens).cast("long").alias("n_repeat_words"))
 
     lines = F.filter(F.split(body, "\n", -1), lambda line: line.rlike("[^ \\t-\\r]"))
@@ -81,7 +89,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def verdict(rules: dict[str, tuple[float | None, float | None]] | None = None, quality: str = "quality") -> Column:
-    """True for rows that stay within every threshold of ``rules``."""
+    """True for rows that stay within every threshold of ``rules``; a feature that can't be judged breaks none."""
     q = F.col(quality)
     n, lines = F.greatest(q["n_words"], F.lit(1)), F.greatest(q["n_lines"], F.lit(1))
     features = {
@@ -96,9 +104,9 @@ def verdict(rules: dict[str, tuple[float | None, float | None]] | None = None, q
     kept = F.lit(True)
     for name, (low, high) in (RULES if rules is None else rules).items():
         if low is not None:
-            kept = kept & (features[name] >= low)
+            kept = kept & F.coalesce(features[name] >= low, F.lit(True))
         if high is not None:
-            kept = kept & (features[name] <= high)
+            kept = kept & F.coalesce(features[name] <= high, F.lit(True))
     return kept
 
 

@@ -32,31 +32,36 @@ RULES: dict[str, tuple[float | None, float | None]] = {
 _PLACE_BITS = 24
 
 
-def _place(packed: Column) -> Column:
-    return packed.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
-
-
 def _covered_by_repeats(tokens: Column) -> Column:
     """Words covered by a three-word window that occurs at least twice in the text."""
     grams = F.transform(F.sequence(F.lit(0), F.size(tokens) - 3), lambda i: F.xxhash64(
         F.get(tokens, i), F.get(tokens, i + 1), F.get(tokens, i + 2)))
 
-    def starts(gram: Column, ordered: Column) -> Column:
+    def starts(gram: Column, places: Column) -> Column:
         def same(place: Column, other: Column) -> Column:
-            return F.get(gram, place) == F.get(gram, _place(other))
-        return F.sort_array(F.filter(F.transform(ordered, lambda packed, i: let(_place(packed), lambda place: F.when(
-            same(place, F.get(ordered, i - 1)) | same(place, F.get(ordered, i + 1)), place))),
+            return F.get(gram, place) == F.get(gram, other)
+        return F.sort_array(F.filter(F.transform(places, lambda place, i: F.when(
+            same(place, F.get(places, i - 1)) | same(place, F.get(places, i + 1)), place)),
             lambda at: at.isNotNull()))
 
     def covered(at: Column) -> Column:
         widths = F.transform(at, lambda a, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - a, F.lit(3))))
         return F.aggregate(widths, F.lit(0), lambda total, w: total + w)
 
-    def counted(gram: Column) -> Column:
-        # Longs sort faster than structs: the upper bits hold the window's hash, the lower ones its place.
+    def by_hash(gram: Column, different: Column) -> Column:
+        # Longs sort faster than structs: the upper bits hold the window's hash, the lower ones its place. That needs
+        # room for all places, and no two different windows with equal upper bits, as they could part equal ones.
+        upper = F.transform(gram, lambda g: F.shiftright(g, _PLACE_BITS))
         packed = F.transform(gram, lambda g, i: F.shiftleft(F.shiftright(g, _PLACE_BITS), _PLACE_BITS) + i)
-        return F.when(F.size(F.array_distinct(gram)) == F.size(gram), F.lit(0)).otherwise(
-            let(F.sort_array(packed), lambda ordered: let(starts(gram, ordered), covered)))
+        whole = F.transform(gram, lambda g, i: F.struct(g.alias("hash"), i.alias("place")))
+        fits = (F.size(gram) <= 1 << _PLACE_BITS) & (F.size(F.array_distinct(upper)) == different)
+        return F.when(fits, F.transform(F.sort_array(packed), lambda p: p.bitwiseAND(
+            F.lit((1 << _PLACE_BITS) - 1)).cast("int"))).otherwise(
+            F.transform(F.sort_array(whole), lambda w: w["place"]))
+
+    def counted(gram: Column) -> Column:
+        return let(F.size(F.array_distinct(gram)), lambda different: F.when(different == F.size(gram), F.lit(0)).otherwise(
+            let(by_hash(gram, different), lambda places: let(starts(gram, places), covered))))
 
     return F.when(F.size(tokens) < 4, F.lit(0)).otherwise(let(grams, counted))
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingroute.llm import credentials, jaccard, mixing, personal_data, pieces, quality, repeats, token_files, vectors, warc
+from pingroute.llm import credentials, jaccard, main_text, mixing, personal_data, pieces, quality, ranked_search, repeats
+from pingroute.llm import token_files, vectors, warc
 from pingroute.llm.text import word_count
 from pingroute.session import fresh_dir
 from pingroute.sources.tables import read_table
@@ -95,3 +96,14 @@ def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return q.select("doc_id", "quality.*", quality.verdict().alias("_passed")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("_passed")).alias("kept"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    pages = main_text.extract_text(read_table(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def item_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 best documents for each benchmark item, to find benchmark text in the corpus."""
+    return ranked_search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

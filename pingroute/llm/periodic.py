@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pingroute.llm.word_hashes import hash_words
-from pingroute.session import stored
 
 #: A run has at least this many periods and words.
 MIN_PERIODS, MIN_WORDS = 4, 6
@@ -173,7 +172,7 @@ def find_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
                     .alias("runs")))
 
 
-def _without_repeats(text: str | None, runs: list[dict] | None) -> str:
+def _without_repeats(text: str | None, runs: list[dict]) -> str:
     words = (text or "").encode().split()  # bytes split at ASCII white space only
     if runs:
         change = np.zeros(len(words) + 1, np.int64)
@@ -184,10 +183,21 @@ def _without_repeats(text: str | None, runs: list[dict] | None) -> str:
 
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the collapsed text; texts whose runs aren't given lie in one tile, which has their runs as a whole."""
+    run_type = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
     for batch in batches:
-        texts, runs = batch.column("text"), batch.column("runs")
-        collapsed = [_without_repeats(text.as_py(), found.as_py()) for text, found in zip(texts, runs)]
-        yield pa.RecordBatch.from_arrays([batch.column("row"), runs, pa.array(collapsed, pa.string())],
+        texts = batch.column("text")
+        if "runs" in batch.schema.names:
+            runs = batch.column("runs").to_pylist()
+        else:
+            runs = [[] for _ in texts]
+            for text, start, stop, period in sorted(_parts(texts)):
+                if stop - start >= max(MIN_WORDS, MIN_PERIODS * period):
+                    runs[text].append({"start": start, "length": stop - start, "period": period})
+            for found in runs:
+                found.sort(key=lambda r: (r["start"], r["period"]))
+        collapsed = [_without_repeats(text.as_py(), found) for text, found in zip(texts, runs)]
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(runs, run_type), pa.array(collapsed, pa.string())],
                                          ["row", "runs", "collapsed"])
 
 
@@ -195,16 +205,21 @@ def collapse_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """``docs`` with ``runs`` (start, length and period in words) and ``collapsed``, the text with one period of each run.
 
     Words are separated by ASCII white space and joined by one space. Null and empty texts have no runs and the empty
-    text. Ids may repeat or be null. Existing columns of the new names are replaced.
+    text. Ids may repeat or be null. Existing columns of the new names are replaced. Only texts longer than a tile are
+    shuffled: the others' runs are whole as soon as their tile is solved.
     """
     others = [c for c in docs.columns if c not in ("runs", "collapsed")]
-    runs = stored(find_runs(docs, id_column, text_column), "runs")  # its size decides how the texts are joined
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), F.col(text_column).alias("text"),
-                       F.col(id_column).alias("_id"), F.xxhash64(text_column).alias("_digest"))
-    found = rows.join(runs, F.col("_id").eqNullSafe(runs["id"]) & (F.col("_digest") == runs["digest"]), "left").select(
+                       F.col(id_column).alias("_id"))
+    one_tile = F.coalesce(F.octet_length("text") <= 2 * _TILE, F.lit(True))  # a word takes two bytes with its space
+    runs = find_runs(rows.where(~one_tile), "_id")
+    long = rows.where(~one_tile).withColumn("_digest", F.xxhash64("text"))
+    long = long.join(runs, F.col("_id").eqNullSafe(runs["id"]) & (F.col("_digest") == runs["digest"]), "left").select(
         "row", "text", F.coalesce("runs", F.array().cast(f"array<{RUN}>")).alias("runs"))
-    schema = StructType([found.schema["row"], found.schema["runs"]]).add("collapsed", "string")
-    return found.mapInArrow(_collapse, schema).select("row.*", "runs", "collapsed")
+    schema = StructType([long.schema["row"], long.schema["runs"]]).add("collapsed", "string")
+    found = rows.where(one_tile).select("row", "text").mapInArrow(_collapse, schema).unionByName(
+        long.mapInArrow(_collapse, schema))
+    return found.select("row.*", "runs", "collapsed")
 
 
 def longest(runs: Column) -> Column:

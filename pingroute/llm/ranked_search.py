@@ -25,7 +25,7 @@ for _first, _last in ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)):
     _TERM_BYTES[_first:_last + 1] = np.arange(_first, _last + 1)
 
 #: A shard is closed at this many documents or terms (with repeats).
-_SHARD_DOCS, _SHARD_TERMS = 8192, 1 << 21
+_SHARD_DOCS, _SHARD_TERMS = 8192, 1 << 20
 #: Items searched together; the driver holds the terms of one such block at a time.
 _BLOCK = 2000
 
@@ -127,7 +127,8 @@ def _search_block(index: DataFrame, n_docs: int, items: list[Row], count: int) -
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(wanted)
         for batch in batches:
-            for shard in batch.to_pylist():
+            for row in range(batch.num_rows):  # one shard at a time, as a batch can hold many
+                shard = batch.slice(row, 1).to_pylist()[0]
                 treap = Treap(shard["depth"], shard["bits"], shard["maxima"],
                               np.frombuffer(shard["impacts"], np.int32).astype(np.int64))
                 ids = np.array([_MISSING if i is None else i for i in shard["ids"]], np.int64)

@@ -27,25 +27,23 @@ batch plan hash-partitions by device, sorts each partition by (device, seq) and
 streams the sorted rows through :func:`judge_rows` in Arrow batches, carrying
 one small state per device; memory stays constant however many pings a device
 has. A device with very many pings is cut into seq segments folded in parallel
-and repaired until exact (:func:`_segmented_fold`). Rows with equal ``seq`` are
+(:func:`_segmented_fold`). Rows with equal ``seq`` are
 copies of one arrival and are judged once.
 The streaming plan shares :func:`judge_rows` (see ``pingroute.streaming``).
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pingroute import schemas
-from pingroute.functions.doubles import arrow_double_bits, text_double_bits
-from pingroute.operators import ordered
+from pingroute.functions.doubles import arrow_double_bits
+from pingroute.operators import ordered, segments
 from pingroute.operators.ordered import BLOCK, BUSY
 from pingroute.session import work_dir
 
@@ -142,7 +140,6 @@ def _fold_batches(either: bool, merge_copies: bool = True, segmented: bool = Fal
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state, cur_dev, last_seq = None, object(), None
-        pos_group, pos = object(), 0
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -172,13 +169,7 @@ def _fold_batches(either: bool, merge_copies: bool = True, segmented: bool = Fal
                       pa.array(verdicts, type=pa.string()), pa.array(details, type=pa.string()),
                       pa.array(ref_seq, type=pa.int64()), pa.array(ref_ts, type=pa.int64())]
             if segmented:
-                positions = []
-                for i in keep:
-                    if devices[i] != pos_group:
-                        pos_group, pos = devices[i], 0
-                    pos += 1
-                    positions.append(pos)
-                arrays += [batch.column(BLOCK).take(idx), pa.array(positions, type=pa.int64())]
+                arrays.append(batch.column(BLOCK).take(idx))
             yield pa.RecordBatch.from_arrays(arrays, schema=SEGMENT_ARROW if segmented else VERDICT_ARROW)
 
     return run
@@ -189,10 +180,8 @@ VERDICT_ARROW = pa.schema([
     ("ts_ms", pa.int64()), ("verdict", pa.string()), ("detail", pa.string()),
     ("accepted_seq", pa.int64()), ("accepted_ts_ms", pa.int64()),
 ])
-# Segmented output adds the segment and each row's 1-based position in it (arrival order).
-SEGMENT_ARROW = VERDICT_ARROW.append(pa.field(BLOCK, pa.int64())).append(pa.field("_pos", pa.int64()))
-SEGMENT_VERDICT = T.StructType(schemas.VERDICT.fields + [T.StructField(BLOCK, T.LongType()),
-                                                         T.StructField("_pos", T.LongType())])
+SEGMENT_ARROW = VERDICT_ARROW.append(pa.field(BLOCK, pa.int64()))
+SEGMENT_VERDICT = T.StructType(schemas.VERDICT.fields + [T.StructField(BLOCK, T.LongType())])
 
 
 def key_by_device(pings: DataFrame, order: list[str] | None = None, keys: list[str] | None = None) -> DataFrame:
@@ -307,205 +296,18 @@ def verdict_counts(verdicts: DataFrame) -> DataFrame:
         *[F.count_if(v == F.lit(name)).alias(name) for name in (FIRST, MOVED, STALE, UNMOVED, INVALID)])
 
 
-# Segment summaries carry accepted pings as (seq, latitude text, longitude text, ts_ms):
-# text keeps null and NaN apart through pandas, and casts back to the exact double.
-_log = logging.getLogger(__name__)
-_ENTRY = "struct<seq:bigint,lat:string,lon:string,ts:bigint>"
-_SCAN_OUTPUT = ("device_id string, _blk bigint, e_has boolean, e_seq bigint, e_lat string, e_lon string, "
-                "e_ts bigint, stop boolean, kind string, f_verdict string, f_detail string")
-
-
-def _entry_struct(seq, lat, lon, ts):
-    return F.struct(seq.alias("seq"), lat.cast("string").alias("lat"), lon.cast("string").alias("lon"),
-                    ts.alias("ts"))
-
-
-def _exits(verdicts: DataFrame) -> DataFrame:
-    """Per segment, its last accepted ping in arrival order (segments without one have no row)."""
-    x = _entry_struct(F.col("seq"), F.col("latitude"), F.col("longitude"), F.col("ts_ms"))
-    return (verdicts.where(F.col("verdict").isin(*ACCEPTED))
-            .groupBy("device_id", BLOCK).agg(F.max_by(x, F.col("_pos")).alias("x")))
-
-
-def _scan_segments(either: bool):
-    """Per busy device: walk its segments in order and find those folded from a wrong entry state.
-
-    A segment's true entry is the exit of the segment before it. If it equals
-    the entry the segment was folded from, the segment's exit stands. If not,
-    the segment must be folded again from the true entry, and its exit is
-    still known in two cases: the true entry accepts the segment's first
-    clocked ping (then the true path joins the folded one there and ends the
-    same way), or every clock in the segment is at or below the entry's
-    (nothing can be accepted and the exit is the entry). Otherwise the exit is
-    unknown until the segment is folded again, and the walk stops there; that
-    segment is marked ``stop``. Every listed entry is exact. A segment whose
-    first clocked ping the true entry accepts is listed as ``head``: only the
-    rows up to that ping change, and their new values are known here.
-    """
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BLOCK)
-        out = []
-        prev = None
-        for i, r in enumerate(pdf.to_dict("records")):
-            used = (bool(r["e_has"]), int(r["e_seq"]) if r["e_has"] and not pd.isna(r["e_seq"]) else None,
-                    r["e_lat"], r["e_lon"], int(r["e_ts"]) if r["e_has"] else None)
-            exit_ = (True, int(r["x_seq"]), r["x_lat"], r["x_lon"], int(r["x_ts"])) if r["x_has"] else used
-            if i == 0:
-                prev = exit_
-                continue
-            true = prev
-            if true[0] == used[0] and (not true[0] or (true[1], true[4]) == (used[1], used[4])):
-                prev = exit_
-                continue
-            entry = (r["device_id"], int(r[BLOCK]), true[0], true[1], true[2], true[3], true[4])
-            if pd.isna(r["max_ts"]) or (true[0] and true[4] >= int(r["max_ts"])):
-                out.append(entry + (False, "fold", None, None))
-                prev = true
-                continue
-            if r["f_has"] and not used[0]:
-                state = None
-                if true[0]:
-                    lat_bits, lon_bits = text_double_bits([true[2], true[3]])
-                    state = DeviceState(true[1], lat_bits, lon_bits, true[4])
-                f_lat, f_lon = text_double_bits([r["f_lat"], r["f_lon"]])
-                verdict, detail = judge(state, int(r["f_ts"]), f_lat, f_lon, either)
-                if verdict in ACCEPTED:
-                    out.append(entry + (False, "head", verdict, detail))
-                    prev = exit_
-                    continue
-            out.append(entry + (True, "fold", None, None))
-            break
-        return pd.DataFrame(out, columns=["device_id", BLOCK, "e_has", "e_seq", "e_lat", "e_lon", "e_ts",
-                                          "stop", "kind", "f_verdict", "f_detail"]).astype(
-            {"e_seq": object, "e_ts": object, "e_lat": object, "e_lon": object, "f_verdict": object,
-             "f_detail": object})
-
-    return scan
-
-
-def _patched_heads(base: DataFrame, heads: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Whole rows of segments whose true path joins the folded one at their first clocked ping.
-
-    Rows before that ping have no clock (invalid either way) and now report
-    the true entry as the accepted ping; the ping itself gets the verdict the
-    true entry gives it; later rows are unchanged.
-    """
-    h = heads.join(firsts.select("device_id", BLOCK, "f_pos"), ["device_id", BLOCK]).select(
-        "device_id", BLOCK, "e_has", "e_seq", "e_ts", "f_pos", "f_verdict", "f_detail")
-    rows = base.join(h, ["device_id", BLOCK])
-    head = F.col("_pos") <= F.col("f_pos")
-    at_first = F.col("_pos") == F.col("f_pos")
-    return rows.select(
-        "seq", "device_id", "latitude", "longitude", "ts_ms",
-        F.when(at_first, F.col("f_verdict")).otherwise(F.col("verdict")).alias("verdict"),
-        F.when(at_first, F.col("f_detail")).otherwise(F.col("detail")).alias("detail"),
-        F.when(head, F.when(F.col("e_has"), F.col("e_seq"))).otherwise(F.col("accepted_seq")).alias("accepted_seq"),
-        F.when(head, F.when(F.col("e_has"), F.col("e_ts"))).otherwise(F.col("accepted_ts_ms"))
-        .alias("accepted_ts_ms"),
-        BLOCK, "_pos")
-
-
-def _start_columns() -> list:
-    """Start-state columns from an entry given as ``e_has, e_seq, e_lat, e_lon, e_ts``."""
-    return [F.when(F.col("e_has"), F.col("e_lat").cast("double")).alias("start_latitude"),
-            F.when(F.col("e_has"), F.col("e_lon").cast("double")).alias("start_longitude"),
-            F.when(F.col("e_has"), F.col("e_ts")).alias("start_ts_ms"),
-            F.when(F.col("e_has"), F.col("e_seq")).alias("start_seq")]
-
-
-def _with_entries(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Rows of the given segments, starting from those segments' entry states."""
-    e = entries.select("device_id", BLOCK, *_start_columns())
-    return rows.drop(*START_COLUMNS).join(e, ["device_id", BLOCK])
-
-
 def _segmented_fold(rows: DataFrame, busy: DataFrame, either: bool, merge_copies: bool = True,
-                    order_cols: tuple | list = ("seq",), max_rounds: int = 3) -> DataFrame:
-    """The fold with busy devices split into seq segments that are folded in parallel.
-
-    Ordinary devices are folded whole. Each busy device is cut into segments
-    of about ``rows_per_segment`` rows; all segments are folded at once, the
-    first from the device's start state and the others, speculatively, from
-    no state. Usually a segment's path meets the true one after a few pings,
-    so its exit (last accepted ping) is already right. Rounds then repair the
-    rest: :func:`_scan_segments` compares each segment's entry with its
-    predecessor's exit and lists the segments to fold again, which are re-run
-    in parallel; repeat until no entry changes. Every round settles at least
-    one more segment per device. In the last of ``max_rounds`` rounds, each
-    device still unsettled has its remaining segments folded as one run from
-    the entry the scan proved exact, so the result is always exact and the
-    worst case costs a few parallel rounds plus one serial pass over the
-    unsettled tail. Intermediate results are checkpointed to the session's
-    checkpoint folder.
+                    order_cols: tuple | list = ("seq",)) -> DataFrame:
+    """The fold with busy devices split into segments of their arrivals that are folded in parallel.
+
+    Ordinary devices are folded whole. For each segment of a busy device, :func:`segments.entries` finds the accepted
+    ping it starts from, so that every segment is folded once and on its own, whatever the device's clock does.
     """
-    spark = rows.sparkSession
-    work_dir(spark)
+    work_dir(rows.sparkSession)  # intermediate results go to the checkpoint folder
     order_cols = list(order_cols)
     blocked = ordered.with_blocks(rows, ["device_id"], order_cols, busy)
     calm = _fold(blocked.where(~F.col(BUSY)).drop(BLOCK, BUSY), either, merge_copies, order_cols, False)
-    seg_rows = blocked.where(F.col(BUSY)).drop(BUSY)
-    speculative = seg_rows.select(*[
-        F.when(F.col(BLOCK) > 0, F.lit(None).cast(seg_rows.schema[c].dataType)).otherwise(F.col(c)).alias(c)
-        if c in START_COLUMNS else F.col(c) for c in seg_rows.columns])
-    base = _fold(speculative, either, merge_copies, order_cols, True).checkpoint()
-    segments = seg_rows.groupBy("device_id", BLOCK).agg(
-        F.max("ts_ms").alias("max_ts"),
-        F.first(_entry_struct(F.col("start_seq"), F.col("start_latitude"), F.col("start_longitude"),
-                              F.col("start_ts_ms"))).alias("start"))
-    entries = segments.select(
-        "device_id", BLOCK, F.when(F.col(BLOCK) == 0, F.col("start")).alias("e"), "max_ts").checkpoint()
-    base_exits = _exits(base).checkpoint()
-    # First clocked ping of every later segment: the one its speculative fold accepted as first.
-    firsts = (base.where((F.col(BLOCK) > 0) & (F.col("verdict") == FIRST))
-              .select("device_id", BLOCK, _entry_struct(F.col("seq"), F.col("latitude"), F.col("longitude"),
-                                                        F.col("ts_ms")).alias("f"), F.col("_pos").alias("f_pos"))
-              .checkpoint())
-    patch = None
-    for round_no in range(max_rounds):
-        exits = base_exits
-        if patch is not None:
-            patched = patch.select("device_id", BLOCK).distinct()
-            exits = base_exits.join(patched, ["device_id", BLOCK], "left_anti").unionByName(_exits(patch))
-        summary = entries.join(exits, ["device_id", BLOCK], "left").join(firsts, ["device_id", BLOCK], "left").select(
-            "device_id", BLOCK, "max_ts",
-            F.col("e.ts").isNotNull().alias("e_has"), F.col("e.seq").alias("e_seq"),
-            F.col("e.lat").alias("e_lat"), F.col("e.lon").alias("e_lon"), F.col("e.ts").alias("e_ts"),
-            F.col("x").isNotNull().alias("x_has"), F.col("x.seq").alias("x_seq"),
-            F.col("x.lat").alias("x_lat"), F.col("x.lon").alias("x_lon"), F.col("x.ts").alias("x_ts"),
-            F.col("f").isNotNull().alias("f_has"), F.col("f.lat").alias("f_lat"), F.col("f.lon").alias("f_lon"),
-            F.col("f.ts").alias("f_ts"))
-        rerun = summary.groupBy("device_id").applyInPandas(_scan_segments(either), _SCAN_OUTPUT).checkpoint()
-        if rerun.isEmpty():
-            break
-        _log.info("segmented fold: round %d re-folds some segments", round_no)
-        last = round_no == max_rounds - 1
-        listed = rerun.where(~F.col("stop")) if last else rerun
-        folds = listed.where(F.col("kind") == "fold").drop("stop", "kind", "f_verdict", "f_detail")
-        redo = _fold(_with_entries(seg_rows, folds), either, merge_copies, order_cols, True)
-        redo = redo.unionByName(_patched_heads(base, listed.where(F.col("kind") == "head"), firsts))
-        if last:
-            # Fold each unsettled device's remaining segments as one run from its exact entry.
-            stops = rerun.where(F.col("stop")).select("device_id", F.col(BLOCK).alias("_from"), *_start_columns())
-            tail_rows = (seg_rows.drop(*START_COLUMNS).join(stops, "device_id")
-                         .where(F.col(BLOCK) >= F.col("_from")))
-            tail = _fold(tail_rows.drop("_from", BLOCK), either, merge_copies, order_cols, False)
-            tail_segments = tail_rows.select("device_id", BLOCK).distinct()
-            done = patch.join(tail_segments, ["device_id", BLOCK], "left_anti") if patch is not None else None
-            done = redo if done is None else done.join(listed.select("device_id", BLOCK), ["device_id", BLOCK],
-                                                       "left_anti").unionByName(redo)
-            replaced = done.select("device_id", BLOCK).unionByName(tail_segments).distinct()
-            kept = base.join(replaced, ["device_id", BLOCK], "left_anti").unionByName(done)
-            return calm.unionByName(kept.drop(BLOCK, "_pos")).unionByName(tail)
-        keep = patch.join(rerun.select("device_id", BLOCK), ["device_id", BLOCK], "left_anti") if patch else None
-        patch = (keep.unionByName(redo) if keep is not None else redo).checkpoint()
-        new_e = rerun.select("device_id", BLOCK, F.lit(True).alias("_re"), F.when(F.col("e_has"), F.struct(
-            F.col("e_seq").alias("seq"), F.col("e_lat").alias("lat"), F.col("e_lon").alias("lon"),
-            F.col("e_ts").alias("ts"))).cast(_ENTRY).alias("e_new"))
-        entries = (entries.join(new_e, ["device_id", BLOCK], "left")
-                   .select("device_id", BLOCK,
-                           F.when(F.col("_re").isNotNull(), F.col("e_new")).otherwise(F.col("e")).alias("e"),
-                           "max_ts")
-                   .checkpoint())
-    segmented = base if patch is None else (
-        base.join(patch.select("device_id", BLOCK).distinct(), ["device_id", BLOCK], "left_anti").unionByName(patch))
-    return calm.unionByName(segmented.drop(BLOCK, "_pos"))
+    parts = blocked.where(F.col(BUSY)).drop(BUSY)
+    entries = segments.entries(parts, order_cols, either)
+    split = _fold(parts.drop(*START_COLUMNS).join(entries, ["device_id", BLOCK]), either, merge_copies, order_cols, True)
+    return calm.unionByName(split.drop(BLOCK))

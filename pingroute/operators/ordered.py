@@ -18,8 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pingroute.session import work_dir
+
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
 
+#: Accuracy of the quantile sketches: blocks of up to a thousandth of a key's rows keep their size.
+_SKETCH_SIZE = 4000
+
 # Marker for "find the busy keys of this input" (the default of every helper).
 CHECK = "check"
 
@@ -36,43 +41,62 @@ def _order_value(df: DataFrame, name: str) -> Column:
     return F.col(name)
 
 
+def _cuts(df: DataFrame, keys: list[str], order: list[str], counts: DataFrame) -> DataFrame | None:
+    """Per key in ``counts`` the values of the first order column that split its rows into ``_nblk`` blocks of about
+    equal row counts; None without keys.
+
+    The values come from one mergeable quantile sketch a key, so outliers and uneven rates don't matter.
+    """
+    work_dir(df.sparkSession)
+    counts = counts.checkpoint()  # at most one row for every block of rows
+    most = counts.agg(F.max("_nblk")).first()[0]
+    if most is None:
+        return None
+    steps = 4 * int(most)  # a sketch is asked for the same shares for all keys; each key takes those it needs
+    sketch = F.kll_sketch_agg_bigint(_order_value(df, order[0]).cast("long"), F.lit(_SKETCH_SIZE))
+    shares = F.array(*[F.lit(i / steps) for i in range(1, steps)])
+    step = F.lit(steps) / F.col("_nblk")
+    cuts = F.transform(F.sequence(F.lit(1), F.greatest(F.col("_nblk") - 1, F.lit(1)).cast("int")),
+                       lambda i: F.get("_all", F.least(F.round(i * step), F.lit(steps - 1)).cast("int") - 1))
+    rows = df.select(*dict.fromkeys([*keys, order[0]])).join(counts, keys)
+    return (rows.groupBy(*keys).agg(F.first("_nblk").alias("_nblk"), sketch.alias("_sketch"))
+            .select(*keys, "_nblk", F.kll_sketch_get_quantile_bigint("_sketch", shares).alias("_all"))
+            .select(*keys, F.array_distinct(cuts).alias("_cuts")).checkpoint())
+
+
 def busy_keys(df: DataFrame, keys: list[str], order: list[str],
               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame | None:
-    """Keys with more than ``rows_per_block`` rows, with their block count and range; None if there are none.
+    """Keys with more than ``rows_per_block`` rows, with the borders of their blocks; None if there are none.
 
     The check is one partially aggregated pass and a tiny action. When no key
-    is busy, every key fits one task and the helpers use plain windows.
+    is busy, every key fits one task and the helpers use plain windows. The
+    busy keys' rows are then read once more to place the borders.
     """
-    value = _order_value(df, order[0])
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_cnt"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-             .where(F.col("_cnt") > F.lit(rows_per_block))
-             .select(*keys, F.ceil(F.col("_cnt") / F.lit(rows_per_block)).alias("_nblk"), "_lo", "_hi"))
-    return None if stats.isEmpty() else stats
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt")).where(F.col("_cnt") > F.lit(rows_per_block))
+    return _cuts(df, keys, order, counts.select(*keys, F.ceil(F.col("_cnt") / F.lit(rows_per_block)).alias("_nblk")))
 
 
 def blocks_of(df: DataFrame, keys: list[str], order: list[str], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-              least: int = 2) -> DataFrame:
-    """Block count and range of every key in ``df``, at least ``least`` blocks each, to split them whatever their size."""
-    value = _order_value(df, order[0])
+              least: int = 2) -> DataFrame | None:
+    """Block borders of every key in ``df``, at least ``least`` blocks each, to split them whatever their size."""
     blocks = F.greatest(F.lit(least), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_block)))
-    return df.groupBy(*keys).agg(blocks.cast("long").alias("_nblk"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    return _cuts(df, keys, order, df.groupBy(*keys).agg(blocks.cast("long").alias("_nblk")))
 
 
 def with_blocks(df: DataFrame, keys: list[str], order: list[str], busy: DataFrame) -> DataFrame:
-    """Add ``_blk`` and ``_busy``: busy keys are split evenly over their first order column.
+    """Add ``_blk`` and ``_busy``: busy keys are split into blocks of about equal row counts along ``order``.
 
     ``busy`` (from :func:`busy_keys`) holds at most ``rows / rows_per_block``
     keys, so Spark broadcasts it when small and otherwise falls back to a
-    skew-aware shuffle join. Ordinary keys get block 0.
+    skew-aware shuffle join. Ordinary keys get block 0. Rows with equal values
+    in the first order column stay in one block.
     """
     value = _order_value(df, order[0])
     joined = df.join(busy, keys, "left")
-    width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / F.col("_nblk")
-    block = F.least(F.floor((value - F.col("_lo")).cast("double") / width), F.col("_nblk") - 1)
+    block = F.when(F.col("_cuts").isNotNull(), F.size(F.filter("_cuts", lambda cut: cut < value)))
     return (joined.withColumn(BLOCK, F.coalesce(block, F.lit(0)).cast("long"))
-            .withColumn(BUSY, F.col("_nblk").isNotNull())
-            .drop("_nblk", "_lo", "_hi"))
+            .withColumn(BUSY, F.col("_cuts").isNotNull())
+            .drop("_cuts"))
 
 
 def _in_block(keys, order) -> Window:

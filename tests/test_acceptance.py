@@ -232,9 +232,9 @@ def test_segmented_fold_follows_a_given_arrival_order(spark):
         assert {r.seq: r.verdict for r in got} == expected
 
 
-def test_segmented_fold_resolves_a_cascade_through_the_tail(spark):
+def test_segmented_fold_follows_a_cascade_of_late_clocks(spark):
     # Made-up clocks: a spike in the middle of every 50 rows outruns the start of the next
-    # 50, so each segment's entry is only known once the one before is re-folded.
+    # 50, so each segment's entry depends on all segments before it.
     rows = []
     for i in range(600):
         ts = i + 60 if i % 50 == 25 else i

@@ -38,3 +38,12 @@ def test_busy_keys_are_split(spark, keyed):
     assert ordered.busy_keys(keyed, ["k"], ["o"], 10_000) is None
     blocks = ordered.with_blocks(keyed, ["k"], ["o"], busy).where(F.col("k") == "hot")
     assert blocks.select("_blk").distinct().count() >= 5
+
+
+def test_an_outlier_does_not_fill_one_block(spark):
+    rows = [("hot", i) for i in range(5000)] + [("hot", 10**15), ("calm", 3)]
+    df = spark.createDataFrame(rows, "k string, o long")
+    busy = ordered.busy_keys(df, ["k"], ["o"], 100)
+    sizes = [r["count"] for r in ordered.with_blocks(df, ["k"], ["o"], busy).where("k = 'hot'").groupBy("_blk").count().collect()]
+    assert sum(sizes) == 5001 and len(sizes) >= 50
+    assert max(sizes) <= 200

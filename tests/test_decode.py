@@ -40,6 +40,10 @@ CASES = [
     (b'{"deviceId":"a","latitude":1.0,"latitude":2.0}', ("a", 2.0, None, None, None)),
     (b'{"deviceId":"a"}  trailing', ("a", None, None, None, None)),
     (b' {"deviceId":"a"}', ("a", None, None, None, None)),
+    (b'{"deviceId":"a}b","latitude":-0.0,"longitude":-0.0e1}', ("a}b", -0.0, -0.0, None, None)),
+    (b'{"deviceId":"\\"latitude\\":-0.0,","latitude":0.0}', ('"latitude":-0.0,', 0.0, None, None, None)),
+    (b'{"latitu\\u0064e":-0.0,"longitude":0.0}', (None, -0.0, 0.0, None, None)),
+    (b'{"latitude":1.5,"latitude":-0.0} {"latitude":0.0}', (None, -0.0, None, None, None)),
     (b'{"deviceId":"\xff\xfea"}', ("��a", None, None, None, None)),
 ]
 

@@ -15,18 +15,20 @@ depth that never enters a state twice finds it without visiting all others.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingroute.llm.token_files import text_slices
 
 MARK = "▁"
-#: Different words whose encoding a worker remembers.
-REMEMBERED = 800_000
+#: Different words whose encoding a worker remembers; most memory of a worker goes here.
+REMEMBERED = 300_000
 #: Cost of a character that no piece covers.
 _UNKNOWN = 1e6
 
@@ -50,15 +52,15 @@ class Transducer(dict):
             self.written[i] = self.names[i].replace(MARK, " ").encode()
         for value, i in self.bytes.items():
             self.written[i] = bytes([value])
-        # The longest piece by its first two characters.
+        # The longest piece by its first three characters.
         self.reach: dict[str, int] = {}
         for name in self.ids:
-            self.reach[name[:2]] = max(len(name), self.reach.get(name[:2], 1))
+            self.reach[name[:3]] = max(len(name), self.reach.get(name[:3], 2))
         # Scores of merge-based models are ranks, those of the other kind log-probabilities.
         self.merges = all(float(c).is_integer() for c in self.cost.values())
         # No piece holds a mark after another character, so a text may be cut before its marks.
         inner = any(MARK in name.lstrip(MARK) for name in self.ids)
-        self.stretches = re.compile("(?s:.+)" if inner else f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+        self._cut = None if inner else f"({MARK}+)"
         self._fits: dict[tuple[str, str], bool] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -76,7 +78,7 @@ class Transducer(dict):
         return parts
 
     def _follows(self, last: str, piece: str) -> bool:
-        if len(self._fits) > 2 * REMEMBERED:
+        if len(self._fits) > REMEMBERED:
             self._fits.clear()
         fits = self._fits[last, piece] = self._merged(last + piece) == [last, piece]
         return fits
@@ -86,7 +88,7 @@ class Transducer(dict):
         costs, fits, reach = self.cost, self._fits, self.reach
         pieces: list[str] = []
         closed: set[int] = set()
-        at, last, end = 0, "", min(len(text), reach.get(text[:2], 1))
+        at, last, end = 0, "", min(len(text), reach.get(text[:3], 2))
         while at < len(text):
             while end > at:
                 piece = text[at:end]
@@ -97,7 +99,7 @@ class Transducer(dict):
             if end > at:
                 pieces.append(piece)
                 at, last = end, piece
-                end = min(len(text), at + reach.get(text[at:at + 2], 1))
+                end = min(len(text), at + reach.get(text[at:at + 3], 2))
             else:
                 closed.add(at)
                 end = at - 1
@@ -138,18 +140,37 @@ class Transducer(dict):
             self[stretch] = tuple(found)  # of less weight to the garbage collector than a list
         return found
 
-    def encode(self, text: str) -> list[int]:
-        """Piece ids of a text; none for an empty one."""
-        if not text:
-            return []
-        ids: list[int] = []
-        for stretch in self.stretches.findall(MARK + text.replace(" ", MARK)):
-            ids += self[stretch]
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of piece ids; bytes that form no character become replacement marks."""
-        return b"".join([self.written[i] for i in ids])[1:].decode("utf-8", "replace")
+    def encode(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
+        """Piece ids of all texts, and the texts that they decode to; none and an empty text for null and empty ones.
+
+        Each different stretch is encoded and decoded once, and its results are copied to all its places.
+        """
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        marked, none = pc.replace_substring(texts, " ", MARK), pa.scalar("", pa.large_string())
+        marked = pc.if_else(pc.equal(texts, ""), none, pc.binary_join_element_wise(
+            pa.scalar(MARK, pa.large_string()), marked, none))
+        if self._cut:
+            # A character that none of the texts holds is put in front of every run of marks.
+            border = next(chr(c) for c in range(1, 0x110000) if not pc.any(pc.match_substring(texts, chr(c))).as_py())
+            marked = pc.replace_substring_regex(marked, self._cut, rf"{border}\1")
+            marked = pc.if_else(pc.starts_with(marked, border), pc.utf8_slice_codeunits(marked, 1), marked)
+            split = pc.split_pattern(marked, border)
+        else:
+            split = pa.LargeListArray.from_arrays(np.arange(len(marked) + 1), marked)
+        coded = split.flatten().dictionary_encode()
+        ids = [self[stretch] if stretch else () for stretch in coded.dictionary.to_pylist()]
+        written = pa.array([b"".join([self.written[i] for i in found]) for found in ids], pa.large_binary())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
+        stretch = coded.indices.to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(sizes[stretch])])
+        places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[stretch] - ends[:-1], sizes[stretch])
+        bounds = np.concatenate([[0], np.cumsum(split.value_lengths().to_numpy(zero_copy_only=False))])
+        joined = written.take(coded.indices)  # its bytes lie end to end, so texts are stretches of them
+        _, offsets, data = joined.buffers()
+        begins, data = np.frombuffer(offsets, np.int64, len(joined) + 1)[bounds].tolist(), memoryview(data or b"")
+        decoded = pa.array([bytes(data[a + 1:b]).decode("utf-8", "replace") for a, b in zip(begins, begins[1:])], pa.string())
+        return pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(flat[places])), decoded
 
 
 _compiled: dict[str, Transducer] = {}
@@ -171,10 +192,8 @@ def encode(docs: DataFrame, model_file: str, doc_id: str = "doc_id", text: str =
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = transducer(model_file)
         for batch in text_slices(batches, "text"):
-            found = [model.encode(t or "") for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "pieces": pa.array(found, pa.list_(pa.int32())),
-                "decoded": pa.array([model.decode(ids) for ids in found], pa.string())})
+            found, decoded = model.encode(batch.column("text"))
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "pieces": found, "decoded": decoded})
 
     chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = chosen.schema["doc_id"].dataType.simpleString()

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -44,9 +45,11 @@ def test_pieces_equal_the_library():
     draw = random.Random(1)
     texts = [t or "" for t in TEXTS] + [" " * n + "word" for n in range(40)] + [
         "".join(draw.choice("abcdet hin ou \n_=+09éßж中") for _ in range(40)) for _ in range(500)]
-    for text in texts:
-        assert model.encode(text) == library.encode(text)
-        assert model.decode(model.encode(text)) == text.replace("▁", " ")
+    found, decoded = model.encode(pa.array(texts))
+    assert found.to_pylist() == [library.encode(text) for text in texts]
+    assert decoded.to_pylist() == [text.replace("▁", " ") for text in texts]
+    assert [c.to_pylist() for c in model.encode(pa.array([None, ""], pa.string()))] == [[[], []], ["", ""]]
+    assert [len(c) for c in model.encode(pa.array([], pa.string()))] == [0, 0]
 
 
 def test_vector_links_equal_brute_force(spark):

@@ -4,7 +4,8 @@ A document's tokens are the hashes of its shingles, and its prefix holds the
 smallest of them, a random choice that is the same for all documents. A document
 goes on only if enough of its prefix occurs elsewhere. Its first tokens index it:
 those that few documents share on their own, those that many share in
-combinations of two, for which more tokens are needed. Documents that meet under
+combinations of two neighbours, for which more tokens are needed. Similar sets
+agree in neighbours too, so a document has at most one key a token. Documents that meet under
 a key are verified on their whole sets. The lengths are set so that a pair at the
 threshold is missed with a chance of one in a thousand million.
 """
@@ -48,10 +49,10 @@ def shared_tokens(percent: int, prefix: int = PREFIX, loss: float = LOSS) -> int
 
 
 def indexed_tokens(percent: int, loss: float = LOSS) -> int:
-    """Tokens to index so that a pair at the threshold has two in common among them, but for a chance of ``loss``."""
-    p, count = percent / 100, 2
-    while (1 - p) ** count + count * p * (1 - p) ** (count - 1) > loss:
-        count += 1
+    """Tokens to index so that a pair at the threshold has two neighbours in common there, but for a chance of ``loss``."""
+    p, common, other, count = percent / 100, 0.0, 1.0, 0  # chances that none were met yet, by the last token
+    while common + other > loss:
+        common, other, count = other * p, (common + other) * (1 - p), count + 1
     return count
 
 
@@ -110,11 +111,13 @@ def _keys(sets: DataFrame, percent: int) -> DataFrame:
     first = F.when(F.col("place") < indexed_tokens(percent), F.struct("place", "token", "df"))
     lists = (tokens.join(shared, "token").groupBy("id", "n").agg(
         F.count("*").alias("shared"), F.sort_array(F.collect_list(first)).alias("r")).where(F.col("shared") >= least))
-    rare = F.transform(F.filter("r", lambda t: t["df"] <= RARE), lambda t: t["token"])
-    often = F.transform(F.filter("r", lambda t: t["df"] > RARE), lambda t: t["token"])
-    pairs = F.flatten(F.transform(often, lambda a, i: F.transform(
-        F.slice(often, i + 2, F.size(often)), lambda b: F.xxhash64(a, b))))
-    return lists.select("id", F.explode(F.array_distinct(F.concat(rare, pairs))).alias("key"))
+
+    def key(token: Column, place: Column) -> Column:
+        following = F.get("r", place + 1)
+        neighbours = (following["place"] == token["place"] + 1) & (following["df"] > RARE)
+        return F.when(token["df"] <= RARE, token["token"]).when(neighbours, F.xxhash64(token["token"], following["token"]))
+
+    return lists.select("id", F.explode(F.array_distinct(F.array_compact(F.transform("r", key)))).alias("key"))
 
 
 def _verified(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -193,8 +196,10 @@ def join_similar(docs: DataFrame, width: int = 4, percent: int = 85, doc_id: str
     smallest id reachable by links. Documents without words link with nothing,
     nor do rows without an id, whose component is null. Rows with one id count
     as one document. Equal sets are joined first and go on as a single set, so
-    copies cost nothing further.
+    copies cost nothing further. Below about 65 hundredths prefixes are too short.
     """
+    if indexed_tokens(percent) > PREFIX:
+        raise ValueError(f"{percent} is too low a similarity for prefixes of {PREFIX} tokens")
     chosen = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     found = settled(_prefixes(chosen, width))
     digest = ["n", "d1", "d2"]

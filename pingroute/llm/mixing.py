@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingroute.llm.text import settled, word_count
+from pingroute.llm.text import sent_if_small, settled, word_count
 
 #: Weights given to the sources in code-point order, over and over.
 WEIGHTS = (5, 2, 1)
@@ -66,11 +66,6 @@ def _running(rows: DataFrame, keys: list[str], order: list[str], stretch: Column
             .drop("_stretch", "_at", "_before", *[f"_{k}" for k in keys]))
 
 
-def _small(sources: DataFrame, most: int = 10_000) -> DataFrame:
-    """``sources``, to be sent to all tasks if it has at most ``most`` rows; a large source then needs no shuffle."""
-    return F.broadcast(sources) if sources.count() <= most else sources
-
-
 def plan_mix(sized: DataFrame, doc_id: str = "doc_id", source: str = "source", size: str = "size",
              weights: tuple[float, ...] = WEIGHTS, repeats: int = REPEATS, seed: int = 1) -> DataFrame:
     """``sized`` with ``source_size``, ``target`` and ``copies``, how often the mix takes each row (0 to ``repeats``).
@@ -82,7 +77,7 @@ def plan_mix(sized: DataFrame, doc_id: str = "doc_id", source: str = "source", s
     """
     rows = settled(sized.withColumn("_hash", F.xxhash64(F.lit(seed), doc_id))
                    .withColumn("_tie", F.xxhash64(F.lit(seed), *sized.columns)))
-    goals = _small(settled(targets(rows, source, size, weights, repeats)))
+    goals = sent_if_small(settled(targets(rows, source, size, weights, repeats)))
     slot = F.shiftright("_hash", 52)  # 4096 even ranges of the hash
     queue = _running(rows.select(F.col(source).alias("q"), F.col(size).alias("n"), *_ORDER), ["q"], _ORDER, slot, "n")
     queue = queue.join(goals, F.col("q").eqNullSafe(F.col("_source")))
@@ -94,7 +89,7 @@ def plan_mix(sized: DataFrame, doc_id: str = "doc_id", source: str = "source", s
     ordered = _running(copies, [], ["finish", "q", "turn", *_ORDER], F.floor(F.col("finish") * STRETCHES), "n")
     taken = ordered.join(F.broadcast(budget), F.col("running") - F.col("n") / 2 <= F.col("_budget"))
     last = taken.groupBy(F.col("q").alias("_queue")).agg(F.max(F.struct("turn", *_ORDER)).alias("_last"))
-    goals = goals.join(last, F.col("_source").eqNullSafe(F.col("_queue")), "left")
+    goals = sent_if_small(settled(goals.join(last, F.col("_source").eqNullSafe(F.col("_queue")), "left")))
     reached = F.struct(*_ORDER) <= F.struct(*[F.col("_last")[c] for c in _ORDER])
     return (rows.join(goals, F.col(source).eqNullSafe(F.col("_source")))
             .withColumn("copies", F.coalesce(F.col("_last")["turn"] + reached.cast("int"), F.lit(0)))
@@ -102,11 +97,11 @@ def plan_mix(sized: DataFrame, doc_id: str = "doc_id", source: str = "source", s
 
 
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """The mixed corpus: every row of ``docs`` as often as the mix takes it, columns unchanged."""
+    """The mixed corpus: every row of ``docs`` as often as the mix takes it, its columns unchanged whatever their names."""
     key = F.xxhash64(doc_id, text, source)
     sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                         word_count(F.col(text)).alias("size"), key.alias("row"))
-    plan = (plan_mix(sized).groupBy("row").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-            .withColumnRenamed("row", "_row"))
-    return (docs.join(plan, key == F.col("_row")).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    plan = plan_mix(sized).groupBy("row").agg(F.max("copies").alias("copies")).where("copies > 0")
+    whole = docs.select(key.alias("row"), F.struct("*").alias("doc"))
+    return (whole.join(plan, "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("doc.*"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingroute.llm.spans import SPANS, listed, masked, matches
-from pingroute.llm.text import let, settled
+from pingroute.llm.text import let, sent_if_small, settled
 
 KINDS = ["email", "ip", "card", "phone", "learned"]
 #: A match starts where a run of its first characters starts or the previous match ended: starts further inside can't
@@ -121,15 +121,19 @@ def find(docs: DataFrame, text: str = "text", support: int = 5, confidence: floa
         "_row", "s", _context(F.col("s.before")).alias("context"), F.col("s.value").alias("value"),
         (F.col("s.kind") != "learned").alias("seed"))
     trusted = learn(seen, support, confidence).select("context")
-    learned = seen.where("not seed").join(trusted, "context").groupBy("_row").agg(F.collect_set("s").alias("_learned"))
+    learned = sent_if_small(settled(
+        seen.where("not seed").join(trusted, "context").groupBy("_row").agg(F.collect_set("s").alias("_learned"))), F.size("_learned"))
     return scanned.join(learned, "_row", "left").select(*[F.col(f"`{c}`") for c in rest], F.concat(
         "_found.known", F.coalesce("_learned", F.array().cast(SPANS))).alias("found"))
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with all personal data in ``text`` replaced by its kind in angle brackets; other columns unchanged."""
-    body = F.col(text)
-    learned = (find(docs.select(F.xxhash64(F.coalesce(body, F.lit(""))).alias("_key"), text), text)
+    """``docs`` with all personal data in ``text`` replaced by its kind in angle brackets.
+
+    Other columns stay unchanged whatever their names.
+    """
+    key, body = F.xxhash64(F.coalesce(F.col(text), F.lit(""))), F.col(f"_doc.`{text}`")
+    learned = (find(docs.select(key.alias("_key"), F.col(text).alias("_text")), "_text")
                .select("_key", F.transform(F.filter("found", lambda s: s["kind"] == "learned"), lambda s: s["value"])
                        .alias("_values")).where(F.size("_values") > 0).groupBy("_key")
                .agg(F.flatten(F.collect_set("_values")).alias("_values")))
@@ -143,8 +147,9 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
         clean = without(clean, kind)
     clean = F.aggregate(F.coalesce("_values", F.array().cast("array<string>")), clean,
                         lambda t, value: F.replace(t, value, F.lit("<id>")))
-    return (docs.join(learned, F.xxhash64(F.coalesce(body, F.lit(""))) == F.col("_key"), "left")
-            .select(*[clean.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns]))
+    whole = docs.select(key.alias("_key"), F.struct("*").alias("_doc"))
+    return (whole.join(sent_if_small(settled(learned), F.size("_values")), "_key", "left")
+            .select(*[clean.alias(c) if c == text else F.col(f"_doc.`{c}`") for c in docs.columns]))
 
 
 def list_spans(spans: Column) -> Column:

@@ -66,9 +66,11 @@ def _covered_by_repeats(tokens: Column) -> Column:
     return F.when(F.size(tokens) < 4, F.lit(0)).otherwise(let(grams, counted))
 
 
-def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+def measure(docs: DataFrame, text: str = "text", lang: str = "lang", quality: str = "quality") -> DataFrame:
     """``docs`` with a struct ``quality`` of counts over the whole text of each row (null counts as empty).
 
+    A column of that name is replaced; name the struct otherwise to keep it.
+
     ``n_stop_words`` is null unless column ``lang`` names a language of the stop words, such as ``en`` or ``en-GB``.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -89,8 +91,8 @@ def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
     line_counts = let(lines, lambda found: F.struct(
         F.size(found).cast("long").alias("n_lines"),
         (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines")))
-    return docs.withColumn("quality", F.struct(let(words(body), counts).alias("w"), line_counts.alias("l"))).withColumn(
-        "quality", F.struct("quality.w.*", "quality.l.*"))
+    return docs.withColumn(quality, F.struct(let(words(body), counts).alias("w"), line_counts.alias("l"))).withColumn(
+        quality, F.struct(f"{quality}.w.*", f"{quality}.l.*"))
 
 
 def verdict(rules: dict[str, tuple[float | None, float | None]] | None = None, quality: str = "quality") -> Column:
@@ -116,7 +118,6 @@ def verdict(rules: dict[str, tuple[float | None, float | None]] | None = None, q
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass every rule, with their columns unchanged."""
-    taken = set(docs.columns)
-    assert "quality" not in taken, "rename the input's column quality first"
-    return measure(docs, text).where(verdict()).drop("quality")
+    """The rows of ``docs`` that pass every rule, with their columns unchanged whatever their names."""
+    counts = "quality" + "_" * max(map(len, docs.columns))  # longer than any name in use
+    return measure(docs, text, quality=counts).where(verdict(quality=counts)).drop(counts)

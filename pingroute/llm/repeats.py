@@ -56,8 +56,10 @@ def _later(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, all_of_them:
 
 def _offer(hashes: np.ndarray, ids: np.ndarray, rows: np.ndarray, places: np.ndarray, groups: int,
            all_of_them: bool) -> pa.Table:
-    """What a task tells about its windows: the first of each hash, and which ones it already knows to be repeats."""
+    """What a task tells about its windows: the earliest of each hash, and which ones it already knows to be repeats."""
     known, first = _later(hashes, ids, places, all_of_them)
+    if not all_of_them:  # different texts under one id can share the earliest place; each must hear of earlier windows
+        first = ~known
     bucket = (hashes % np.uint64(groups)).astype(np.int64)
     table = pa.table(_dealt(bucket[first], {"hashes": hashes[first].view(np.int64), "ids": ids[first],
                                             "rows": rows[first], "places": places[first]}, "bucket"))
@@ -103,8 +105,9 @@ def drop_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", text
     A word goes if a run of ``window`` words that covers it also starts earlier,
     in a document with a smaller id or further up in its own; this is judged on
     the texts as given. ``kept`` joins the rest by single spaces. Null texts are
-    empty; rows without an id come before all others; repeated rows are not
-    earlier than each other.
+    empty; rows without an id come before all others and count as one document,
+    like all rows that share an id: of their windows, those further up in their
+    text are earlier, and those at the same place are not earlier than each other.
     """
     if window < PERIOD + 1:
         raise ValueError(f"window must have more than {PERIOD} words")

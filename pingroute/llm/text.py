@@ -36,6 +36,15 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("long")
 
 
+def sent_if_small(df: DataFrame, values: Column | None = None, most: int = 10_000) -> DataFrame:
+    """``df``, to be sent to all tasks of a join if it is small; the other side then needs no shuffle.
+
+    Small tables hold at most ``most`` rows and, if ``values`` counts those of a row, at most as many values.
+    """
+    size = df.agg(F.sum(F.lit(1) if values is None else F.greatest(values, F.lit(1)))).first()[0]
+    return F.broadcast(df) if (size or 0) <= most else df
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's checkpoint folder, so that later steps don't repeat its work."""
     work_dir(df.sparkSession)

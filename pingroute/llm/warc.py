@@ -23,6 +23,11 @@ def _base32(digest: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def _utc_now() -> Column:
+    """The present time as a clock in UTC shows it, whatever the session's time zone."""
+    return F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
+
+
 def _header(kind: str) -> Column:
     revisit = [] if kind == "response" else [
         F.lit(f"WARC-Profile: {_PROFILE}"), F.concat(F.lit("WARC-Refers-To: <urn:record:"), "_kept", F.lit(">"))]
@@ -30,7 +35,7 @@ def _header(kind: str) -> Column:
     return F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), F.lit(f"WARC-Type: {kind}"),
         F.concat(F.lit("WARC-Record-ID: <urn:record:"), F.coalesce(F.col("_id"), F.lit("")), F.lit(">")),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(_utc_now(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         # A line break would end the header field.
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("_url", r"[\r\n]+", "%0A")), *revisit,
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), _base32(F.col("_sha1"))),

@@ -110,12 +110,16 @@ def classify_stream(pings: DataFrame, moved: str = "both", order: list[str] | No
         "accepted_seq", "accepted_ts_ms")
 
 
+def accepted_stream(pings: DataFrame, moved: str = "both") -> DataFrame:
+    """The accepted updates of a ping stream; those of one device in a micro-batch stay together, in order."""
+    return classify_stream(pings, moved).where(F.col("verdict").isin(*ACCEPTED)).select(
+        "seq", "device_id", "latitude", "longitude", "ts_ms")
+
+
 def start_live_updates(pings: DataFrame, output_path: str, checkpoint: str, moved: str = "both",
                        available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
     """Start appending accepted updates of a ping stream to a Parquet table."""
-    updates = classify_stream(pings, moved).where(F.col("verdict").isin(*ACCEPTED)).select(
-        "seq", "device_id", "latitude", "longitude", "ts_ms")
-    writer = (updates.writeStream.format("parquet").outputMode("append")
+    writer = (accepted_stream(pings, moved).writeStream.format("parquet").outputMode("append")
               .option("path", output_path).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, processing_time).start()
 

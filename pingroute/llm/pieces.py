@@ -15,8 +15,8 @@ depth that never enters a state twice finds it without visiting all others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,21 @@ REMEMBERED = 300_000
 _UNKNOWN = 1e6
 
 
+class _Fits(dict):
+    """Whether a piece may follow another, judged when first asked; the key is ``first id * pieces + second id``."""
+
+    def __init__(self, names: list[str], merged: Callable[[str], list[str]]):
+        super().__init__()
+        self.names, self.merged = names, merged
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) > REMEMBERED:
+            self.clear()
+        first, second = (self.names[i] for i in divmod(pair, len(self.names)))
+        fits = self[pair] = self.merged(first + second) == [first, second]
+        return fits
+
+
 class Transducer(dict):
     """Maps a stretch of marked text to its piece ids; stretches are encoded when first asked for."""
 
@@ -47,21 +62,23 @@ class Transducer(dict):
         self.ids = {self.names[i]: i for i in plain}
         self.cost = {self.names[i]: -model.get_score(i) for i in plain}
         self.longest = max(map(len, self.ids))
-        self.written = [b""] * len(kinds)
+        written = [b""] * len(kinds)
         for i in plain:
-            self.written[i] = self.names[i].replace(MARK, " ").encode()
+            written[i] = self.names[i].replace(MARK, " ").encode()
         for value, i in self.bytes.items():
-            self.written[i] = bytes([value])
-        # The longest piece by its first three characters.
-        self.reach: dict[str, int] = {}
+            written[i] = bytes([value])
+        self.written = pa.array(written, pa.large_binary())
+        # The lengths of the pieces with the same first three characters, longest first; each ends with 2 and 1.
+        lengths: dict[str, set[int]] = {}
         for name in self.ids:
-            self.reach[name[:3]] = max(len(name), self.reach.get(name[:3], 2))
+            lengths.setdefault(name[:3], {1, 2}).add(len(name))
+        self.lengths = {start: tuple(sorted(found, reverse=True)) for start, found in lengths.items()}
         # Scores of merge-based models are ranks, those of the other kind log-probabilities.
         self.merges = all(float(c).is_integer() for c in self.cost.values())
         # No piece holds a mark after another character, so a text may be cut before its marks.
         inner = any(MARK in name.lstrip(MARK) for name in self.ids)
-        self._cut = None if inner else f"({MARK}+)"
-        self._fits: dict[tuple[str, str], bool] = {}
+        self._cut = not inner
+        self._fits = _Fits(self.names, self._merged)
 
     def _merged(self, text: str) -> list[str]:
         """The pieces that repeated merging of the cheapest neighbours leaves, the first of equals first."""
@@ -77,40 +94,40 @@ class Transducer(dict):
                 costs[at] = cost(parts[at] + parts[at + 1], never)
         return parts
 
-    def _follows(self, last: str, piece: str) -> bool:
-        if len(self._fits) > REMEMBERED:
-            self._fits.clear()
-        fits = self._fits[last, piece] = self._merged(last + piece) == [last, piece]
-        return fits
+    def _only_path(self, text: str) -> list[int]:
+        """The ids of the one path whose neighbours all fit, for merge-based models; -1 for a character of no piece.
 
-    def _only_path(self, text: str) -> list[str]:
-        """The one path whose neighbours all fit, for merge-based models: long pieces first, dead ends never again."""
-        costs, fits, reach = self.cost, self._fits, self.reach
-        pieces: list[str] = []
+        Long pieces are tried first, and dead ends are never entered again.
+        """
+        ids, fits, lengths, size, kinds = self.ids, self._fits, self.lengths, len(text), len(self.names)
+        found: list[int] = []
         closed: set[int] = set()
-        at, last, end = 0, "", min(len(text), reach.get(text[:3], 2))
-        while at < len(text):
-            while end > at:
-                piece = text[at:end]
-                if (piece in costs or end == at + 1) and end not in closed:
-                    if not last or (fits[last, piece] if (last, piece) in fits else self._follows(last, piece)):
+        at, last, most = 0, -1, size
+        while at < size:
+            for length in lengths.get(text[at:at + 3], (2, 1)):
+                end = at + length
+                if end <= most:
+                    piece = ids.get(text[at:end], -1)
+                    if (piece >= 0 or length == 1) and end not in closed and (
+                            last < 0 or piece < 0 or fits[last * kinds + piece]):
+                        found.append(piece)
+                        at, last, most = end, piece, size
                         break
-                end -= 1
-            if end > at:
-                pieces.append(piece)
-                at, last = end, piece
-                end = min(len(text), at + reach.get(text[at:at + 3], 2))
             else:
                 closed.add(at)
-                end = at - 1
-                at -= len(pieces.pop())
-                last = pieces[-1] if pieces else ""
-        return pieces
+                most, gone = at - 1, found.pop()
+                at -= len(self.names[gone]) if gone >= 0 else 1
+                last = found[-1] if found else -1
+        return found
+
+    def _named(self, text: str, ids: list[int]) -> list[str]:
+        ends = list(accumulate(len(self.names[i]) if i >= 0 else 1 for i in ids))
+        return [text[a:b] for a, b in zip([0, *ends], ends)]
 
     def path(self, text: str) -> list[str]:
         """The cheapest path's pieces; characters that no piece covers stand alone."""
         if self.merges:
-            return self._only_path(text)
+            return self._named(text, self._only_path(text))
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(text) + 1):
             best.append(min((best[start][0] + self.cost.get(text[start:end], _UNKNOWN), start)
@@ -122,20 +139,26 @@ class Transducer(dict):
             at = best[at][1]
         return pieces[::-1]
 
+    def _numbered(self, names: list[str]) -> list[int]:
+        """The ids of the pieces; a character of no piece has those of its bytes."""
+        return list(chain.from_iterable([self.ids[name]] if name in self.ids else [
+            self.bytes[b] for b in name.encode("utf-8", "replace")] for name in names))
+
     def __missing__(self, stretch: str) -> Sequence[int]:
-        marks = len(stretch) - len(stretch.lstrip(MARK))
-        if self.merges and marks > 2:
+        if self.merges and not stretch.startswith(MARK * 3):
+            found = self._only_path(stretch)
+            if -1 in found:
+                found = self._numbered(self._named(stretch, found))
+        elif self.merges:
             # Pieces of marks only all cost the same, so their order decides; long runs repeat the longest of them.
+            marks = len(stretch) - len(stretch.lstrip(MARK))
             run = max((n for n in range(1, self.longest + 1) if MARK * n in self.ids), default=1)
             skipped = max(0, marks // run - 4)
             word = self.path(MARK + stretch[marks:]) if marks < len(stretch) else [MARK]
             apart = self._merged(MARK * (marks - skipped * run - (word[0] != MARK)))
-            names = [MARK * run] * skipped + apart + (word if word[0] != MARK else word[1:])
+            found = self._numbered([MARK * run] * skipped + apart + (word if word[0] != MARK else word[1:]))
         else:
-            names = self.path(stretch)
-        found = []
-        for name in names:
-            found += [self.ids[name]] if name in self.ids else [self.bytes[b] for b in name.encode("utf-8", "replace")]
+            found = self._numbered(self.path(stretch))
         if len(self) < REMEMBERED and len(stretch) < 100:
             self[stretch] = tuple(found)  # of less weight to the garbage collector than a list
         return found
@@ -143,7 +166,7 @@ class Transducer(dict):
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
         """Piece ids of all texts, and the texts that they decode to; none and an empty text for null and empty ones.
 
-        Each different stretch is encoded and decoded once, and its results are copied to all its places.
+        Each different stretch is encoded once, and its ids are copied to all its places.
         """
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         marked, none = pc.replace_substring(texts, " ", MARK), pa.scalar("", pa.large_string())
@@ -152,25 +175,28 @@ class Transducer(dict):
         if self._cut:
             # A character that none of the texts holds is put in front of every run of marks.
             border = next(chr(c) for c in range(1, 0x110000) if not pc.any(pc.match_substring(texts, chr(c))).as_py())
-            marked = pc.replace_substring_regex(marked, self._cut, rf"{border}\1")
+            marked = pc.replace_substring(marked, MARK, border + MARK)
+            for _ in range(2):  # neighbouring matches overlap, so every other one is left for the second time
+                marked = pc.replace_substring(marked, MARK + border + MARK, MARK * 2)
             marked = pc.if_else(pc.starts_with(marked, border), pc.utf8_slice_codeunits(marked, 1), marked)
             split = pc.split_pattern(marked, border)
         else:
             split = pa.LargeListArray.from_arrays(np.arange(len(marked) + 1), marked)
         coded = split.flatten().dictionary_encode()
         ids = [self[stretch] if stretch else () for stretch in coded.dictionary.to_pylist()]
-        written = pa.array([b"".join([self.written[i] for i in found]) for found in ids], pa.large_binary())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
         stretch = coded.indices.to_numpy(zero_copy_only=False)
         ends = np.concatenate([[0], np.cumsum(sizes[stretch])])
         places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[stretch] - ends[:-1], sizes[stretch])
         bounds = np.concatenate([[0], np.cumsum(split.value_lengths().to_numpy(zero_copy_only=False))])
-        joined = written.take(coded.indices)  # its bytes lie end to end, so texts are stretches of them
+        pieces = pa.array(flat[places])
+        joined = self.written.take(pieces)  # its bytes lie end to end, so texts are stretches of them
         _, offsets, data = joined.buffers()
-        begins, data = np.frombuffer(offsets, np.int64, len(joined) + 1)[bounds].tolist(), memoryview(data or b"")
+        begins = np.frombuffer(offsets, np.int64, len(joined) + 1)[ends[bounds]].tolist()
+        data = memoryview(data or b"")
         decoded = pa.array([bytes(data[a + 1:b]).decode("utf-8", "replace") for a, b in zip(begins, begins[1:])], pa.string())
-        return pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(flat[places])), decoded
+        return pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pieces), decoded
 
 
 _compiled: dict[str, Transducer] = {}

@@ -165,7 +165,7 @@ def disclosures(updates: DataFrame, subscriptions: DataFrame,
     rows = rows.select("*", *[(-F.col(c)).alias(f"_back_{c}") for c in forward])
     backward = [f"_back_{c}" for c in forward]
     if not isinstance(busy, str) and busy is not None:
-        busy = busy.select(*keys, "_nblk", (-F.col("_hi")).alias("_lo"), (-F.col("_lo")).alias("_hi"))
+        busy = busy.select(*keys, F.transform("_cuts", lambda cut: -cut).alias("_cuts"))
     so_far = [F.col("_sent").alias("sent"), F.col("_last").alias("last")]
     later = {
         "_next": F.when(is_update, F.col("_back_seq")),

@@ -80,3 +80,13 @@ def test_looking_for_busy_devices_does_not_run_the_acceptance_rule(spark, monkey
     job(spark, data_dir("sf0.001"))
     plans_checked = [df._jdf.queryExecution().optimizedPlan().toString() for df in checked]
     assert plans_checked and not any("MapInArrow" in plan for plan in plans_checked)
+
+
+def test_disclosures_of_busy_devices_equal_those_of_others(spark):
+    updates = spark.createDataFrame([("d", s) for s in range(0, 60, 2)], "device_id string, seq long")
+    events = spark.createDataFrame([(s, "d", s, "close" if s % 3 else "open", "v") for s in range(1, 60, 5)],
+                                   "sub_event_id long, device_id string, seq long, action string, viewer_id string")
+    busy = ordered.busy_keys(updates, ["device_id"], ["seq"], 7)
+    expected = channels.disclosures(updates, events, busy=None).collect()
+    assert sorted(channels.disclosures(updates, events, busy=busy).collect()) == sorted(expected)
+    assert any(r.positions for r in expected)

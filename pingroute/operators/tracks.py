@@ -58,7 +58,10 @@ def trips(updates: DataFrame, gap_minutes: int = 30, busy=ordered.CHECK) -> Data
 def speed_jumps(updates: DataFrame, max_kmh: float = 250.0, busy=ordered.CHECK) -> DataFrame:
     """Legs between consecutive usable updates faster than ``max_kmh``."""
     legs = _with_legs(updates, busy).where(F.col("km").isNotNull())
-    kmh = F.col("km") / ((F.col("ts_ms") - F.col("_from.ts_ms")) / F.lit(MS_PER_HOUR))
+    # Clocks at both ends of the range are further apart than a bigint can say.
+    pause = F.coalesce(F.try_subtract("ts_ms", "_from.ts_ms").cast("double"),
+                       F.col("ts_ms").cast("double") - F.col("_from.ts_ms").cast("double"))
+    kmh = F.col("km") / (pause / F.lit(MS_PER_HOUR))
     return (legs.withColumn("kmh", kmh).where(F.col("kmh") > F.lit(max_kmh))
             .select("device_id", F.col("_from.seq").alias("from_seq"), F.col("seq").alias("to_seq"), "km", "kmh"))
 

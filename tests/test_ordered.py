@@ -47,3 +47,13 @@ def test_an_outlier_does_not_fill_one_block(spark):
     sizes = [r["count"] for r in ordered.with_blocks(df, ["k"], ["o"], busy).where("k = 'hot'").groupBy("_blk").count().collect()]
     assert sum(sizes) == 5001 and len(sizes) >= 50
     assert max(sizes) <= 200
+
+
+def test_rows_of_a_busy_key_are_not_brought_together(spark, keyed):
+    busy = ordered.busy_keys(keyed, ["k"], ["o"], 100)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = ordered.with_blocks(keyed, ["k"], ["o"], busy)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning" not in plan

@@ -57,3 +57,18 @@ def test_rows_of_a_busy_key_are_not_brought_together(spark, keyed):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "hashpartitioning" not in plan
+
+
+def test_rows_in_blocks_are_computed_once(spark, keyed):
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            runs.add(batch.num_rows)
+            yield batch
+
+    busy = ordered.busy_keys(keyed, ["k"], ["o"], 100)
+    rows = keyed.mapInArrow(counted, keyed.schema)
+    for name, value in (("a", F.col("v")), ("b", F.col("a"))):
+        rows = ordered.prefix_within(rows, ["k"], ["o"], value, name, busy=busy)
+    assert rows.count() == runs.value == 2000

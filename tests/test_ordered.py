@@ -72,3 +72,9 @@ def test_rows_in_blocks_are_computed_once(spark, keyed):
     for name, value in (("a", F.col("v")), ("b", F.col("a"))):
         rows = ordered.prefix_within(rows, ["k"], ["o"], value, name, busy=busy)
     assert rows.count() == runs.value == 2000
+
+
+def test_blocks_may_be_smaller_than_a_busy_key(spark, keyed):
+    sizes = ordered.with_blocks(keyed, ["k"], ["o"], ordered.busy_keys(keyed, ["k"], ["o"], 500, 50)).where(
+        ordered.BUSY).groupBy("k", ordered.BLOCK).count().collect()
+    assert len(sizes) > 10 and max(r["count"] for r in sizes) <= 100

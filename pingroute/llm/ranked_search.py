@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from pingroute.llm.token_files import text_slices
 from pingroute.llm.treap import Treap, build
 from pingroute.llm.word_hashes import hash_words
 from pingroute.session import stored
@@ -25,7 +26,9 @@ for _first, _last in ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)):
     _TERM_BYTES[_first:_last + 1] = np.arange(_first, _last + 1)
 
 #: A shard is closed at this many documents or terms (with repeats).
-_SHARD_DOCS, _SHARD_TERMS = 8192, 1 << 20
+_SHARD_DOCS, _SHARD_TERMS = 8192, 1 << 21
+#: Text cut into terms at once; the arrays that lead to their hashes take many times as much.
+_TEXT_BYTES = 1 << 20
 #: Items searched together; the driver holds the terms of one such block at a time.
 _BLOCK = 2000
 
@@ -45,7 +48,7 @@ def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches, "text", _TEXT_BYTES):
         sizes = np.diff(term_hashes(batch.column("text"))[1])
         yield pa.RecordBatch.from_pydict({"docs": [int(np.count_nonzero(sizes))], "terms": [int(sizes.sum())]})
 
@@ -90,7 +93,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         schema = pa.schema([("ids", pa.list_(pa.int64())), ("terms", pa.binary()), ("term_rows", pa.binary()),
                             ("term_docs", pa.binary()), ("depth", pa.int32()), ("bits", pa.binary()),
                             ("maxima", pa.binary()), ("impacts", pa.binary())])
-        for batch in batches:
+        for batch in text_slices(batches, "text", _TEXT_BYTES):
             found, starts = term_hashes(batch.column("text"))
             size = np.diff(starts)
             kept = size > 0

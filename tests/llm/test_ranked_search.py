@@ -47,3 +47,10 @@ def test_empty_tables_give_no_rows(spark):
     items = docs.withColumnRenamed("doc_id", "item_id")
     assert ranked_search.search(docs.where("false"), items).collect() == []
     assert ranked_search.search(docs, items.where("false")).collect() == []
+
+
+def test_long_texts_of_one_batch_go_to_several_shards(spark):
+    long = "word other " * (ranked_search._SHARD_TERMS // 2)
+    docs = spark.createDataFrame([(i, long) for i in range(3)], "doc_id long, text string").coalesce(1)
+    index, n_docs = ranked_search.build_index(docs)
+    assert (index.count(), n_docs) == (3, 3)

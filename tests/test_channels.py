@@ -1,10 +1,13 @@
+import datetime
+
 import pytest
 
 from pingroute import schemas
 from pingroute.operators import acceptance, channels, ordered
 from pingroute.plans import channels as plans
+from pingroute.plans import tracking
 from tests.conftest import data_dir
-from tests.helpers import rows, spark_rows
+from tests.helpers import rows, same_rows, spark_rows
 from tests.test_acceptance import GOLDEN
 
 SUBS = "sub_event_id long, seq long, device_id string, action string, viewer_id string, event_ts timestamp"
@@ -90,3 +93,28 @@ def test_disclosures_of_busy_devices_equal_those_of_others(spark):
     expected = channels.disclosures(updates, events, busy=None).collect()
     assert sorted(channels.disclosures(updates, events, busy=busy).collect()) == sorted(expected)
     assert any(r.positions for r in expected)
+
+
+@pytest.fixture()
+def made_up_tables(spark, scratch):
+    """Pings of a busy and a quiet device, and viewers of the busy one; all made up for the tests."""
+    clock = datetime.datetime(2026, 3, 2)
+    pings = [(i, "quiet" if i % 9 == 0 else "busy", i % 7 + 0.5, i % 11 + 0.5, 1000 * i - 5000 * (i % 5 == 0), clock)
+             for i in range(1, 200)]
+    events = [(i, 20 * i, "busy", "close" if i % 2 else "open", "viewer", clock) for i in range(1, 9)]
+    spark.createDataFrame(pings, schemas.DEVICE_PINGS).write.parquet(f"{scratch}/device_pings.parquet")
+    spark.createDataFrame(events, SUBS).write.parquet(f"{scratch}/subscriptions.parquet")
+    return scratch
+
+
+@pytest.mark.parametrize("job", [plans.undelivered_updates, tracking.track_distance_per_device])
+def test_busy_devices_are_looked_for_once_among_the_pings(spark, monkeypatch, made_up_tables, job):
+    expected, checked, find = spark_rows(job(spark, made_up_tables)), [], ordered.busy_keys
+
+    def split(df, keys, order, *_):
+        checked.append(df)
+        return find(df, keys, order, 100, 60)
+
+    monkeypatch.setattr(ordered, "busy_keys", split)
+    assert same_rows(job(spark, made_up_tables).collect(), expected)
+    assert len([df for df in checked if any("device_pings" in f for f in df.inputFiles())]) == 1

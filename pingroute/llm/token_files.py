@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,10 @@ _TEXT_BYTES = 8 << 20
 #: Different words whose ids a Python worker remembers from task to task.
 REMEMBERED = 1_000_000
 #: Words given to the tokenizer at once; its results take far more memory than the ids.
-_WORDS = 1000
-_known: dict[str, dict[str, bytes]] = {}
+_WORDS = 200
+#: Stands between words that are given to the tokenizer as one text.
+_MARK = "\x1f"
+_known: dict[str, KnownWords] = {}
 
 _SHARD = ("part int, shard int, doc_ids array<bigint>, ends array<bigint>, n_ids bigint, zeros array<bigint>,"
           " planes binary")
@@ -40,37 +42,66 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = _TEX
                 yield batch.slice(start, end - start)
 
 
+class KnownWords:
+    """The ids of the words met so far, one after another in ``ids``; ``places`` numbers the words."""
+
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._mark = self._encoded([_MARK])[0]
+        self.places: dict[str, int] = {}
+        self.ids, self.sizes = np.array([], np.uint32), np.array([], np.int64)
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _tokenized(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a few words and the number of ids of each; one text of them all costs far less than a text each."""
+        if len(self._mark) == 1:
+            ids = self._encoded([f" {_MARK} ".join(words)])[0]
+            marks = np.flatnonzero(ids == self._mark[0])
+            if len(marks) == len(words) - 1:  # more if the words hold marks themselves
+                return np.delete(ids, marks), np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
+        found = self._encoded(words)
+        return np.concatenate(found), np.array([len(ids) for ids in found], np.int64)
+
+    def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each of these different words, and the ids and sizes of all numbered words."""
+        number = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(number < 0)
+        if not len(unknown):
+            return number, self.ids, self.sizes
+        new = [words[i] for i in unknown.tolist()]
+        found = [self._tokenized(new[i:i + _WORDS]) for i in range(0, len(new), _WORDS)]
+        ids, sizes = (np.concatenate([known, *parts]) for known, parts in zip((self.ids, self.sizes), zip(*found)))
+        number[unknown] = np.arange(len(self.sizes), len(sizes))
+        if len(self.places) < REMEMBERED:
+            self.places.update(zip(new, range(len(self.sizes), len(sizes))))
+            self.ids, self.sizes = ids, sizes
+        return number, ids, sizes
+
+
 def word_encoder(tokenizer_file: str):
     """A function from an Arrow array of texts to their ids and the number of ids of each text.
 
     The tokenizer cuts at white space before anything else, so each different
     word of a slice is encoded once and its ids are copied to all its places.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    known = _known.setdefault(tokenizer_file, {})
+    if tokenizer_file not in _known:
+        _known[tokenizer_file] = KnownWords(tokenizer_file)
+    known = _known[tokenizer_file]
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         offsets = split.offsets.to_numpy()
         coded = split.values.slice(offsets[0], offsets[-1] - offsets[0]).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [w for w in words if w not in known]
-        fresh: dict[str, bytes] = {}
-        for start in range(0, len(new), _WORDS):
-            some = new[start:start + _WORDS]
-            found = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            fresh.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, found))
-        ids = [known[w] if w in known else fresh[w] for w in words]
-        if len(known) < REMEMBERED:
-            known.update(fresh)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), np.uint32)
-        word = coded.indices.to_numpy(zero_copy_only=False)
+        number, ids, sizes = known.look_up(coded.dictionary.to_pylist())
+        starts = (np.cumsum(sizes) - sizes)[number]
+        word, sizes = coded.indices.to_numpy(zero_copy_only=False), sizes[number]
         ends = np.concatenate([[0], np.cumsum(sizes[word])])
-        places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], sizes[word])
-        return flat[places], np.diff(ends[offsets - offsets[0]])
+        places = np.arange(ends[-1]) + np.repeat(starts[word] - ends[:-1], sizes[word])
+        return ids[places], np.diff(ends[offsets - offsets[0]])
 
     return encode
 

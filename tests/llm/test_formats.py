@@ -38,6 +38,26 @@ def test_token_files_hold_the_tokenizers_ids(spark, scratch):
     assert [r.start for r in rows] == [sum(sizes[:i]) for i in range(len(sizes))]
 
 
+def test_new_words_are_tokenized_together():
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    library, known, texts = Tokenizer.from_file(path), token_files.KnownWords(path), []
+
+    class Counted:
+        def encode_batch_fast(self, some, **options):
+            texts.extend(some)
+            return library.encode_batch_fast(some, **options)
+
+    known._tokenizer = Counted()
+    words = [f"wörd{i}'s" for i in range(1000)]
+    marked = ["a\x1fb", "\x1f", "\x1f\x1f", "<|endoftext|>", "\u0301x"]  # made up to look like the text between words
+    for some in (words, marked + words[:3]):
+        number, ids, sizes = known.look_up(some)
+        ends = np.cumsum(sizes)
+        assert [ids[ends[n] - sizes[n]:ends[n]].tolist() for n in number] == [
+            e.ids for e in library.encode_batch(some, add_special_tokens=False)]
+        assert len(texts) < 20
+
+
 def test_pieces_equal_the_library():
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(FOLDER, "piece_bpe_32k.model")

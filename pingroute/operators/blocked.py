@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingroute import schemas
-from pingroute.operators import acceptance
+from pingroute.operators import acceptance, ordered
 from pingroute.operators.playback import clock_ahead
 from pingroute.session import stored
 
 
 def _runs(pings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The accepted pings, the blocked devices, and the pings these get accepted without clocks that are ahead."""
-    accepted = stored(acceptance.accepted(acceptance.classify_pings(pings)), "accepted")
+    # Both runs of the rule split the same busy devices.
+    busy = ordered.busy_keys(pings, ["device_id"], ["seq"], block_rows=acceptance.SEGMENT_ROWS)
+    accepted = stored(acceptance.accepted(acceptance.classify_pings(pings, busy=busy)), "accepted")
     ahead = pings.where(clock_ahead()).select("device_id", "seq").distinct()
     blocked = stored(_latest(accepted).select("device_id", "seq", "ts_ms").join(ahead, ["device_id", "seq"]), "blocked")
     real = pings.where(~F.coalesce(clock_ahead(), F.lit(False))).join(blocked.select("device_id"), "device_id", "left_semi")
-    return accepted, blocked, stored(acceptance.accepted(acceptance.classify_pings(real)), "freed")
+    return accepted, blocked, stored(acceptance.accepted(acceptance.classify_pings(real, busy=busy)), "freed")
 
 
 def _latest(accepted: DataFrame) -> DataFrame:

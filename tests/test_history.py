@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from pingroute import schemas
-from pingroute.operators import encounters, fleet_size, places, playback
+from pingroute.operators import blocked, encounters, fleet_size, ordered, places, playback
 from pingroute.plans import history
 from pingroute.streaming import busiest
 from pingroute.streaming.sources import replay_stream
@@ -165,6 +165,23 @@ def test_blocked_devices_are_freed(spark):
     assert {r.device_id: (r.blocked_seq, r.missed, r.free_seq, r.last_seq) for r in found} == expected
 
 
+def test_split_devices_are_freed_alike_and_looked_for_once(spark, monkeypatch):
+    start, day = datetime.datetime(2026, 3, 2), 86_400_000
+    clock = int(start.replace(tzinfo=datetime.timezone.utc).timestamp()) * 1000
+    rows = [(i, f"d{i % 2}", float(i), float(-i), clock + i * 1000 + (9 * day if i == 20 else 0), start) for i in range(60)]
+    pings = spark.createDataFrame(rows, "seq long, device_id string, latitude double, longitude double, ts_ms long, received_at timestamp")
+    looked, busy_keys = [], ordered.busy_keys
+
+    def split(df, keys, order, *rest, **named):
+        looked.append(keys)
+        return busy_keys(df, keys, order, 5, 5)
+
+    monkeypatch.setattr(ordered, "busy_keys", split)
+    found = blocked.free_blocked_devices(pings).collect()
+    assert [(r.device_id, r.blocked_seq, r.missed, r.free_seq, r.last_seq) for r in found] == [("d0", 20, 19, 58, 58)]
+    assert len(looked) == 1
+
+
 def test_busiest_devices_survive_a_stop(spark, scratch):
     table = pq.read_table(f"{data_dir('odd')}/device_pings.parquet").sort_by("device_id")  # each device all at once
     rows, lists = Counter(table["device_id"].to_pylist()), f"{scratch}/lists"
